@@ -50,7 +50,7 @@ def features(employees: DataFrame) -> DataFrame:
         "rating": F.col("rating"),
         "log_bonus": F.log1p(F.greatest(C.nan_to_null("bonus").cast("double"), F.lit(0.0))),
         "tenure_days": tenure_days,
-        "level": C.parse_int(E.LEVEL_TEXT),
+        "level": C.parse_int(E.level_text()),
         "skills": F.size(F.coalesce(F.col("skills"), F.array().cast("array<string>"))),
     }.items():
         value, missing = _num(expr)

@@ -34,11 +34,11 @@ def snapshot_start(employees: DataFrame) -> DataFrame:
     """The snapshot as starting records: one row per id with the five tracked fields."""
     return E.dedupe(employees).select(
         "id",
-        E.DEPARTMENT.alias("department"),
-        E.LEVEL_TEXT.alias("level"),
+        E.department().alias("department"),
+        E.level_text().alias("level"),
         "salary",
         "is_active",
-        E.LOCATION.alias("location"),
+        E.location().alias("location"),
     )
 
 

@@ -32,9 +32,21 @@ UNDERPERFORMER_MAX_SATISFACTION = 4.0
 SENIOR_TOP_K = 2
 SENIOR_MIN_PROJECTS = 25
 
-DEPARTMENT = C.map_value("metadata", "department")
-LEVEL_TEXT = C.map_value("metadata", "level")
-LOCATION = C.map_value("metadata", "location")
+
+
+def department() -> Column:
+    """``metadata['department']`` as stored."""
+    return C.map_value("metadata", "department")
+
+
+def level_text() -> Column:
+    """``metadata['level']`` as stored (text)."""
+    return C.map_value("metadata", "level")
+
+
+def location() -> Column:
+    """``metadata['location']`` as stored."""
+    return C.map_value("metadata", "location")
 
 
 # ----------------------------------------------------------------- building blocks
@@ -157,15 +169,16 @@ def flattened_employee_data(employees: DataFrame) -> DataFrame:
     return flatten_metadata(complete_enriched(employees))
 
 
-def department_salary_filter(employees: DataFrame, department: str = "Engineering", min_salary: float = 50_000) -> DataFrame:
-    return employees.filter((DEPARTMENT == F.lit(department)) & (F.col("salary") > F.lit(min_salary)))
+def department_salary_filter(employees: DataFrame, name: str = "Engineering", min_salary: float = 50_000) -> DataFrame:
+    """Rows whose ``metadata['department']`` equals ``name`` exactly and whose salary exceeds ``min_salary``."""
+    return employees.filter((department() == F.lit(name)) & (F.col("salary") > F.lit(min_salary)))
 
 
 def employees_with_skill(employees: DataFrame, skill: str = "python") -> DataFrame:
     """Complete rows listing ``skill``, ignoring case and surrounding white space."""
     wanted = C.fold(F.lit(skill))
     rows = complete(employees).filter(F.exists("skills", lambda s: C.fold(s) == wanted))
-    return rows.select("id", "name", DEPARTMENT.alias("department"), "skills")
+    return rows.select("id", "name", department().alias("department"), "skills")
 
 
 # ----------------------------------------------------------------- cohorts
@@ -214,7 +227,7 @@ def senior_employees(employees: DataFrame) -> DataFrame:
 
 def mentor_pairs(employees: DataFrame) -> DataFrame:
     """Each department's top contributor (above 25 projects, lowest id on ties) with its underperformers."""
-    rows = complete(employees).withColumn("department", DEPARTMENT).filter(F.col("department").isNotNull())
+    rows = complete(employees).withColumn("department", department()).filter(F.col("department").isNotNull())
     mentors = (
         rows.filter(F.col("projects_completed").isNotNull())
         .groupBy("department")
@@ -237,7 +250,7 @@ def mentor_pairs(employees: DataFrame) -> DataFrame:
 def department_aggregations(employees: DataFrame) -> DataFrame:
     return (
         complete(employees)
-        .groupBy(DEPARTMENT.alias("department"))
+        .groupBy(department().alias("department"))
         .agg(*_dept_measures())
         .orderBy(F.col("department").asc_nulls_first())
     )
@@ -254,7 +267,7 @@ def department_stats_flat(flattened: DataFrame) -> DataFrame:
 
 def skill_statistics(employees: DataFrame) -> DataFrame:
     occurrences = complete(employees).select(
-        "salary", DEPARTMENT.alias("department"), F.explode("skills").alias("skill")
+        "salary", department().alias("department"), F.explode("skills").alias("skill")
     )
     return (
         occurrences.groupBy("skill")
@@ -297,7 +310,7 @@ def login_weekday_hour_matrix(employees: DataFrame) -> DataFrame:
 
 
 def salary_rankings(employees: DataFrame) -> DataFrame:
-    rows = complete(employees).select("id", "name", DEPARTMENT.alias("department"), "salary")
+    rows = complete(employees).select("id", "name", department().alias("department"), "salary")
     ranked = ranking.group_standing(
         rows,
         "department",
@@ -313,7 +326,7 @@ def salary_rankings(employees: DataFrame) -> DataFrame:
 
 
 def workforce_rollup(employees: DataFrame) -> DataFrame:
-    rows = complete_enriched(employees).withColumn("department", DEPARTMENT)
+    rows = complete_enriched(employees).withColumn("department", department())
     return rows.rollup("department", "age_group", "salary_category").agg(
         (F.grouping("department") + F.grouping("age_group") + F.grouping("salary_category"))
         .cast("int")
@@ -327,7 +340,7 @@ def _occurrences(employees: DataFrame) -> DataFrame:
     """(department, skill) per non-NULL skill element of complete rows, duplicates kept."""
     return (
         complete(employees)
-        .select(DEPARTMENT.alias("department"), F.explode("skills").alias("skill"))
+        .select(department().alias("department"), F.explode("skills").alias("skill"))
         .filter(F.col("skill").isNotNull())
     )
 
@@ -371,7 +384,7 @@ def top_earners_per_department(employees: DataFrame, n: int = 3) -> DataFrame:
     copies one shared rank, so copies count once; the ``<= n`` filter runs as
     a partial group limit before the shuffle.
     """
-    rows = complete(employees).withColumns({"department": DEPARTMENT, "_fp": fingerprint()})
+    rows = complete(employees).withColumns({"department": department(), "_fp": fingerprint()})
     order = [
         F.col("salary").desc(),
         F.col("id").asc(),
@@ -420,7 +433,7 @@ def salary_vs_level_median(flattened: DataFrame) -> DataFrame:
 def location_stats(employees: DataFrame, locations: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
     stats = (
         complete(employees)
-        .groupBy(LOCATION.alias("location"))
+        .groupBy(location().alias("location"))
         .agg(
             F.count(F.lit(1)).alias("employee_count"),
             F.avg("salary").alias("avg_salary"),
@@ -446,7 +459,7 @@ def rating_satisfaction_correlation(employees: DataFrame) -> DataFrame:
     rows = complete(employees).filter(F.col("rating").isNotNull() & F.col("satisfaction_score").isNotNull())
     x = F.col("rating").cast("double")
     y = F.col("satisfaction_score").cast("double")
-    stats = rows.groupBy(DEPARTMENT.alias("department")).agg(
+    stats = rows.groupBy(department().alias("department")).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))).alias("_r"),
         (F.min(x) == F.max(x)).alias("_x_const"),
@@ -487,7 +500,7 @@ def headcount_trend(employees: DataFrame) -> DataFrame:
     hires = (
         complete(employees)
         .filter(F.col("join_date").isNotNull())
-        .groupBy(DEPARTMENT.alias("department"), C.month_start("join_date").alias("month"))
+        .groupBy(department().alias("department"), C.month_start("join_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("hires"))
     )
     w = Window.partitionBy("department").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -496,7 +509,7 @@ def headcount_trend(employees: DataFrame) -> DataFrame:
 
 def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10_000) -> DataFrame:
     q = F.percentile_approx("salary", [0.25, 0.5, 0.75, 0.9], accuracy)
-    stats = complete(employees).groupBy(DEPARTMENT.alias("department")).agg(
+    stats = complete(employees).groupBy(department().alias("department")).agg(
         F.count(F.lit(1)).alias("employee_count"), q.alias("_q")
     )
     return stats.select(
@@ -509,7 +522,7 @@ def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10_000) -> Dat
 def compensation_by_department(employees: DataFrame) -> DataFrame:
     bonus = F.when(F.col("bonus").isNull() | F.isnan("bonus"), F.lit(0.0)).otherwise(F.col("bonus").cast("double"))
     salary = F.col("salary").cast("double")
-    return complete(employees).groupBy(DEPARTMENT.alias("department")).agg(
+    return complete(employees).groupBy(department().alias("department")).agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.sum(salary).alias("total_salary"),
         F.sum(bonus).alias("total_bonus"),
@@ -521,7 +534,7 @@ def compensation_by_department(employees: DataFrame) -> DataFrame:
 def active_ratio_by_department(employees: DataFrame) -> DataFrame:
     active = F.count_if(F.col("is_active"))
     inactive = F.count_if(~F.col("is_active"))
-    stats = complete(employees).groupBy(DEPARTMENT.alias("department")).agg(
+    stats = complete(employees).groupBy(department().alias("department")).agg(
         F.count(F.lit(1)).alias("employee_count"),
         active.alias("active"),
         inactive.alias("inactive"),

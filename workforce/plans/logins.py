@@ -205,7 +205,7 @@ def department_login_activity(logins: DataFrame, employees: DataFrame) -> DataFr
     monthly = successful(logins).groupBy("employee_id", C.month_start(C.utc_date("login_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("_logins")
     )
-    people = E.dedupe(employees).select(F.col("id").alias("_id"), E.DEPARTMENT.alias("department"))
+    people = E.dedupe(employees).select(F.col("id").alias("_id"), E.department().alias("department"))
     joined = monthly.join(people, monthly["employee_id"] == people["_id"], "left")
     return joined.groupBy("department", "month").agg(
         F.sum("_logins").alias("logins"), F.count(F.lit(1)).alias("active_employees")
@@ -250,7 +250,7 @@ def local_login_hours(logins: DataFrame, employees: DataFrame, locations: DataFr
     buckets = successful(logins).groupBy(
         "employee_id", C.truncate_micros("login_at", LOCAL_HOUR_BUCKET_MICROS).alias("_slot")
     ).agg(F.count(F.lit(1)).alias("_n"))
-    people = E.dedupe(employees).select(F.col("id").alias("_id"), E.LOCATION.alias("location"))
+    people = E.dedupe(employees).select(F.col("id").alias("_id"), E.location().alias("location"))
     offices = E.small(locations.select(F.col("location").alias("_loc"), "time_zone"), 100_000)
     joined = buckets.join(people, buckets["employee_id"] == people["_id"]).join(
         offices, F.col("location") == F.col("_loc")
