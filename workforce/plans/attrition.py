@@ -16,7 +16,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,14 +81,27 @@ def fit(employees: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFrame]
     return model, data
 
 
+def margin(model: PipelineModel) -> Column:
+    """The fitted linear form ``b + sum(w_i * x_i)`` as a column expression.
+
+    Scoring with built-in expressions keeps it inside whole-stage code
+    generation; the coefficients are a handful of numbers held by the model.
+    """
+    assembler, lr = model.stages[0], model.stages[-1]
+    expr = F.lit(float(lr.intercept))
+    for name, weight in zip(assembler.getInputCols(), lr.coefficients.toArray()):
+        expr = expr + F.lit(float(weight)) * F.col(name)
+    return expr
+
+
 def score(model: PipelineModel, data: DataFrame) -> DataFrame:
-    scored = model.transform(data)
-    return scored.select("id", "in_training", vector_to_array("probability")[1].alias("attrition_probability"))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(model)))
+    return data.select("id", "in_training", probability.alias("attrition_probability"))
 
 
 def holdout_auc(model: PipelineModel, data: DataFrame) -> float:
-    held = model.transform(data.filter(F.col("label").isNotNull() & ~F.col("in_training")))
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
+    held = data.filter(F.col("label").isNotNull() & ~F.col("in_training")).select("label", margin(model).alias("raw"))
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="raw").evaluate(held)
 
 
 def train_and_score(spark: SparkSession, employees: DataFrame, model_path: str, scores_path: str, seed: int = 42) -> DataFrame:
