@@ -101,3 +101,14 @@ def test_typed_read_names_missing_column(spark, data_dir, scratch):
     assert journal.records[-1]["status"] == "failed"
     with pytest.raises(Exception):
         P.read_employees_typed(spark, f"{scratch}-missing", journal)
+
+
+def test_optional_rankings_table(spark, run, scratch):
+    src, _ = run
+    paths = P.run_reports(spark, src, scratch, include_rankings=True)
+    assert len(paths) == 9
+    ranked = spark.read.parquet(paths["salary_rankings"])
+    assert ranked.count() == spark.read.parquet(paths["flattened_employee_data"]).count()
+    rows = {r.operation: r for r in P.journal_records(spark, scratch).collect()}
+    assert rows["window_functions_example"].metrics["records"] == ranked.count()
+    assert rows["save_outputs"].metrics["total_outputs"] == 9

@@ -47,6 +47,8 @@ REPORTS: list[tuple[str, str, Callable[[DataFrame], DataFrame]]] = [
     ("login_patterns", "time_series_analysis", E.login_patterns),
 ]
 REPORT_NAMES = [name for name, _, _ in REPORTS]
+# Optional ninth table: the window-function stage's per-row salary standing.
+RANKINGS = ("salary_rankings", "window_functions_example", E.salary_rankings)
 
 # Journal metric names of each stage, from the observed row counts of its tables.
 STAGE_METRICS = {
@@ -58,6 +60,7 @@ STAGE_METRICS = {
         "senior_employees_count": "employee_with_mentor_flags.senior",
     },
     "time_series_analysis": {"hiring_trends_records": "hiring_trends", "login_patterns_records": "login_patterns"},
+    "window_functions_example": {"records": "salary_rankings"},
 }
 STAGE_ORDER = [
     "aggregations_and_grouping",
@@ -92,9 +95,13 @@ def profile_input(df: DataFrame, journal: Journal, input_path: str) -> None:
             m[f"null_fraction.{c}"] = row[f"{c}_null_fraction"]
 
 
-def build_reports(base: DataFrame) -> dict[str, DataFrame]:
-    """The eight report tables from the complete, enriched rows."""
-    return {name: build(base) for name, _, build in REPORTS}
+def report_specs(include_rankings: bool = False) -> list[tuple[str, str, Callable[[DataFrame], DataFrame]]]:
+    return REPORTS + ([RANKINGS] if include_rankings else [])
+
+
+def build_reports(base: DataFrame, include_rankings: bool = False) -> dict[str, DataFrame]:
+    """The report tables (eight, or nine with the salary rankings) from the complete, enriched rows."""
+    return {name: build(base) for name, _, build in report_specs(include_rankings)}
 
 
 def write_reports(
@@ -107,7 +114,7 @@ def write_reports(
     try:
         for stage in STAGE_ORDER:
             current_stage = stage
-            names = [n for n, s, _ in REPORTS if s == stage]
+            names = [n for n, s, _ in report_specs("salary_rankings" in tables) if s == stage]
             for name in names:
                 obs = Observation(name)
                 df = tables[name]
@@ -121,7 +128,7 @@ def write_reports(
                 if "senior" in got:
                     observed[f"{name}.senior"] = got["senior"]
                 paths[name] = path
-            metrics = {metric: observed[src] for metric, src in STAGE_METRICS.get(stage, {}).items()}
+            metrics = {m: observed[src] for m, src in STAGE_METRICS.get(stage, {}).items() if src in observed}
             journal.log(stage, "success", metrics, {"outputs": ",".join(names)} if names else None)
         current_stage = "save_outputs"
         journal.log("save_outputs", "success", {"total_outputs": len(paths)}, {"output_path": root})
@@ -133,9 +140,14 @@ def write_reports(
     return paths
 
 
-def run_reports(spark: SparkSession, input_path: str, output_root: str, fmt: str = "parquet") -> dict[str, str]:
+def run_reports(
+    spark: SparkSession, input_path: str, output_root: str, fmt: str = "parquet", include_rankings: bool = False
+) -> dict[str, str]:
     """Run the whole job; returns the written table paths by name.
 
+    ``include_rankings`` also writes ``salary_rankings`` (the window stage's
+    per-row salary standing) as a ninth table.
+
     The journal is written to ``<output_root>/processing_journal.jsonl`` in
     every case, after the tables, and appended to the run history.
     """
@@ -147,7 +159,7 @@ def run_reports(spark: SparkSession, input_path: str, output_root: str, fmt: str
         profile_input(raw, journal, input_path)
         with journal.stage("basic_transformations"):
             base = E.complete_enriched(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        return write_reports(build_reports(base), root, fmt, journal)
+        return write_reports(build_reports(base, include_rankings), root, fmt, journal)
     finally:
         if base is not None:
             base.unpersist()
