@@ -117,3 +117,19 @@ def attrition_classifier_job(spark: SparkSession, root: str) -> DataFrame:
 
     base = fresh_folder(spark, "attrition")
     return train_and_score(spark, tables.employees(spark, root), f"{base}/model", f"{base}/scores")
+
+
+def risk_by_department(scores: DataFrame, employees: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per department of each id's current row: employees scored, mean probability and those above ``threshold``."""
+    people = E.dedupe(employees).select("id", E.department().alias("department"))
+    joined = scores.join(people, "id")
+    return joined.groupBy("department").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.avg("attrition_probability").alias("mean_attrition_probability"),
+        F.count_if(F.col("attrition_probability") > threshold).alias("at_risk"),
+    )
+
+
+def attrition_risk_by_department_job(spark: SparkSession, root: str) -> DataFrame:
+    scores = attrition_classifier_job(spark, root)
+    return risk_by_department(scores, tables.employees(spark, root))

@@ -430,6 +430,26 @@ def salary_vs_level_median(flattened: DataFrame) -> DataFrame:
     )
 
 
+def salary_band_outliers(flattened: DataFrame, fence: float = 1.5) -> DataFrame:
+    """Rows whose salary lies outside the interquartile fence of their (dept, level) group.
+
+    Quartiles are lower quantiles (the smallest salary with at least a
+    quarter, or three quarters, of the group at or below it); the fence is
+    [q1 - fence * iqr, q3 + fence * iqr]. Rows with NULL dept or level take
+    no part.
+    """
+    rows = flattened.filter(F.col("dept").isNotNull() & F.col("level").isNotNull()).select("id", "dept", "level", "salary")
+    bands = rows.groupBy(F.col("dept").alias("_d"), F.col("level").alias("_l")).agg(
+        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY salary)").cast("double").alias("q1"),
+        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY salary)").cast("double").alias("q3"),
+    )
+    iqr = F.col("q3") - F.col("q1")
+    low, high = F.col("q1") - F.lit(fence) * iqr, F.col("q3") + F.lit(fence) * iqr
+    joined = rows.join(bands, (rows["dept"] == bands["_d"]) & (rows["level"] == bands["_l"]))
+    out = joined.filter((F.col("salary") < low) | (F.col("salary") > high))
+    return out.select("id", "dept", "level", "salary", low.alias("lower_fence"), high.alias("upper_fence"))
+
+
 def location_stats(employees: DataFrame, locations: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
     stats = (
         complete(employees)
@@ -625,6 +645,10 @@ def salary_vs_level_median_job(spark: SparkSession, root: str) -> DataFrame:
     return salary_vs_level_median(flattened_employee_data(_emp(spark, root)))
 
 
+def salary_band_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return salary_band_outliers(flattened_employee_data(_emp(spark, root)))
+
+
 def location_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return location_stats(_emp(spark, root), tables.locations(spark, root))
 

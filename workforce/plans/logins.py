@@ -192,6 +192,15 @@ def failed_login_bursts(
     )
 
 
+def login_failure_rate_by_channel_hour(logins: DataFrame) -> DataFrame:
+    """Attempts, failures and failure share per normalised channel and UTC hour (each event once)."""
+    channel = F.coalesce(C.fold("channel"), F.lit("unknown"))
+    stats = distinct_logins(logins).groupBy(channel.alias("channel"), C.utc_hour("login_at").alias("login_hour")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("success")).alias("failures")
+    )
+    return stats.withColumn("failure_rate", F.col("failures") / F.col("attempts"))
+
+
 # ----------------------------------------------------------------- log joined to the snapshot
 
 
@@ -317,6 +326,10 @@ def approx_daily_active_employees_job(spark: SparkSession, root: str) -> DataFra
     return approx_daily_active_employees(_logins(spark, root))
 
 
+def login_failure_rate_by_channel_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    return login_failure_rate_by_channel_hour(_logins(spark, root))
+
+
 def login_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return login_sessions(_logins(spark, root))
 
