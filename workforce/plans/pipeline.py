@@ -104,44 +104,72 @@ def build_reports(base: DataFrame, include_rankings: bool = False) -> dict[str,
     return {name: build(base) for name, _, build in report_specs(include_rankings)}
 
 
+def _write_observed(df: DataFrame, name: str, path: str, fmt: str) -> dict[str, int]:
+    """Write one table and return the row counts observed while writing it."""
+    obs = Observation(name)
+    measures = [F.count(F.lit(1)).alias("rows")]
+    if name == "employee_with_mentor_flags":
+        measures.append(F.count_if(F.col("is_senior_employee")).alias("senior"))
+    write_table(df.observe(obs, *measures), path, fmt)
+    got = obs.get
+    out = {name: got["rows"]}
+    if "senior" in got:
+        out[f"{name}.senior"] = got["senior"]
+    return out
+
+
 def write_reports(
-    tables: dict[str, DataFrame], root: str, fmt: str, journal: Journal
+    tables: dict[str, DataFrame], root: str, fmt: str, journal: Journal, parallelism: int = 4
 ) -> dict[str, str]:
-    """Write the tables stage by stage, journaling each stage with observed counts."""
+    """Write the tables and journal each stage, in stage order, with observed counts.
+
+    The writes are independent Spark jobs and are submitted concurrently (at
+    most ``parallelism`` at a time) so that small aggregate tables do not
+    leave the cluster idle; each worker thread inherits the caller's job
+    group and local properties. The first failure, in stage order, is
+    journaled against its stage, followed by ``save_outputs`` failed, and
+    re-raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.util import inheritable_thread_target
+
+    specs = report_specs("salary_rankings" in tables)
+    paths = {name: output_path(root, name, fmt) for name, _, _ in specs}
+    session = next(iter(tables.values())).sparkSession
+    write = inheritable_thread_target(session)(_write_observed)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(write, tables[name], name, paths[name], fmt) for name, _, _ in specs}
+        outcomes = {}
+        for name, fut in futures.items():
+            try:
+                outcomes[name] = fut.result()
+            except Exception as err:
+                outcomes[name] = err
     observed: dict[str, int] = {}
-    paths: dict[str, str] = {}
-    current_stage = None
-    try:
-        for stage in STAGE_ORDER:
-            current_stage = stage
-            names = [n for n, s, _ in report_specs("salary_rankings" in tables) if s == stage]
-            for name in names:
-                obs = Observation(name)
-                df = tables[name]
-                measures = [F.count(F.lit(1)).alias("rows")]
-                if name == "employee_with_mentor_flags":
-                    measures.append(F.count_if(F.col("is_senior_employee")).alias("senior"))
-                path = output_path(root, name, fmt)
-                write_table(df.observe(obs, *measures), path, fmt)
-                got = obs.get
-                observed[name] = got["rows"]
-                if "senior" in got:
-                    observed[f"{name}.senior"] = got["senior"]
-                paths[name] = path
-            metrics = {m: observed[src] for m, src in STAGE_METRICS.get(stage, {}).items() if src in observed}
-            journal.log(stage, "success", metrics, {"outputs": ",".join(names)} if names else None)
-        current_stage = "save_outputs"
-        journal.log("save_outputs", "success", {"total_outputs": len(paths)}, {"output_path": root})
-    except Exception as err:
-        if current_stage != "save_outputs":
-            journal.failed(current_stage, err)
-        journal.failed("save_outputs", err, {"output_path": root})
-        raise
+    for name, result in outcomes.items():
+        if not isinstance(result, Exception):
+            observed.update(result)
+    for stage in STAGE_ORDER:
+        names = [n for n, st, _ in specs if st == stage]
+        errors = [outcomes[n] for n in names if isinstance(outcomes[n], Exception)]
+        if errors:
+            journal.failed(stage, errors[0])
+            journal.failed("save_outputs", errors[0], {"output_path": root})
+            raise errors[0]
+        metrics = {m: observed[src] for m, src in STAGE_METRICS.get(stage, {}).items() if src in observed}
+        journal.log(stage, "success", metrics, {"outputs": ",".join(names)} if names else None)
+    journal.log("save_outputs", "success", {"total_outputs": len(paths)}, {"output_path": root})
     return paths
 
 
 def run_reports(
-    spark: SparkSession, input_path: str, output_root: str, fmt: str = "parquet", include_rankings: bool = False
+    spark: SparkSession,
+    input_path: str,
+    output_root: str,
+    fmt: str = "parquet",
+    include_rankings: bool = False,
+    parallelism: int = 4,
 ) -> dict[str, str]:
     """Run the whole job; returns the written table paths by name.
 
@@ -159,7 +187,7 @@ def run_reports(
         profile_input(raw, journal, input_path)
         with journal.stage("basic_transformations"):
             base = E.complete_enriched(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        return write_reports(build_reports(base, include_rankings), root, fmt, journal)
+        return write_reports(build_reports(base, include_rankings), root, fmt, journal, parallelism)
     finally:
         if base is not None:
             base.unpersist()
