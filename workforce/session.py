@@ -14,33 +14,29 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a default if unset."""
+    """The shared checkpoint folder of the session.
+
+    Read from ``spark.checkpoint.dir`` (or the folder already given to
+    ``SparkContext.setCheckpointDir``); when neither is set, a folder under
+    the session's warehouse directory is chosen and registered with
+    ``setCheckpointDir``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            current = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            current = None
-        if current:
-            return current.rstrip("/")
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return its folder."""
     root = checkpoint_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
