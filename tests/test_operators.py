@@ -78,3 +78,12 @@ def test_flag_top_k_plan_has_no_single_partition_exchange(spark):
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_group_standing_extreme_values(spark):
+    df = spark.createDataFrame(
+        [(1, "a", 3.0e38), (2, "a", 5.0), (3, "a", -3.0e38), (4, "b", 1.0), (5, "a", float("inf"))],
+        "id long, g string, value float",
+    )
+    got = {r.id: r.rank_in_group for r in group_standing(df, "g", "value").collect()}
+    assert got == {5: 1, 1: 2, 2: 3, 3: 4, 4: 1}

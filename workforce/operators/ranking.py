@@ -74,7 +74,9 @@ def group_standing(
         .withColumn("_gk", F.coalesce(F.col(group).cast("string"), F.lit("")))
         .withColumn("_gnull", F.col(group).isNull())
     )
-    bucket = (-F.floor(F.col(value).cast("double") / F.lit(float(bucket_width)))).cast("long")
+    # Any non-decreasing bucket is correct; clamping keeps extreme values from overflowing a long.
+    clamped = F.least(F.greatest(F.col(value).cast("double"), F.lit(-1e15)), F.lit(1e15))
+    bucket = (-F.floor(clamped / F.lit(float(bucket_width)))).cast("long")
     higher = running(
         counts,
         by=["_gk", "_gnull"],
