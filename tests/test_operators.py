@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from workforce.operators.ranking import SortKey, first_k, flag_top_k, group_standing, top_n_per_group
 from workforce.operators.scan import running
+from plan_text import physical_plan
 
 
 def skewed_rows(n=600, seed=7):
@@ -55,7 +56,7 @@ def test_group_standing_matches_rank(spark):
 def test_top_n_per_group_uses_partial_limit(spark):
     df = spark.createDataFrame([(i, "hot" if i % 3 else "cold", i % 11) for i in range(300)], "id long, g string, v long")
     top = top_n_per_group(df, ["g"], [F.col("v").desc(), F.col("id").asc()], 3)
-    plan = top._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(top)
     assert "WindowGroupLimit" in plan
     assert {(r.g, r.rank) for r in top.collect()} == {(g, k) for g in ("hot", "cold") for k in (1, 2, 3)}
 
@@ -75,7 +76,7 @@ def test_flag_top_k_counts_copies(spark):
 def test_flag_top_k_plan_has_no_single_partition_exchange(spark):
     df = spark.range(1000).withColumn("p", F.col("id") % 37)
     flagged = flag_top_k(df, [SortKey(F.col("p"), descending=True)], 2, "top", F.xxhash64("id"))
-    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(flagged)
     assert "SinglePartition" not in plan
     assert "TakeOrderedAndProject" in plan
 

@@ -3,10 +3,11 @@
 import pytest
 
 from workforce.plans import changes, employees, logins
+from plan_text import physical_plan
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def test_complete_rows_filter_is_pushed(spark, data_dir):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from workforce.functions import columns as C
 from workforce.operators import nested, quality, ranking
 from workforce.operators.dedupe import duplicate_keys, latest_per_key
+from workforce.operators.joins import broadcast_if_small
 from workforce.operators.ranking import SortKey
 from workforce.schema import EMPLOYEE_COLUMNS
 from workforce.sources import tables
@@ -460,21 +461,11 @@ def location_stats(employees: DataFrame, locations: DataFrame, broadcast_limit:
             F.avg("satisfaction_score").alias("avg_satisfaction"),
         )
     )
-    lookup = small(locations.select(F.col("location").alias("_loc"), "city", "country"), broadcast_limit)
+    lookup = broadcast_if_small(locations.select(F.col("location").alias("_loc"), "city", "country"), broadcast_limit)
     joined = stats.join(lookup, stats["location"] == lookup["_loc"], "left")
     return joined.select("location", "city", "country", "employee_count", "avg_salary", "avg_satisfaction")
 
 
-def small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a lookup table after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the table is joined as is and Spark (with adaptive
-    execution) picks the join strategy from runtime sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def rating_satisfaction_correlation(employees: DataFrame) -> DataFrame:
     rows = complete(employees).filter(F.col("rating").isNotNull() & F.col("satisfaction_score").isNotNull())
     x = F.col("rating").cast("double")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions import columns as C
 from workforce.operators.dedupe import once_per_key
+from workforce.operators.joins import broadcast_if_small
 from workforce.operators.scan import running, time_bucket
 from workforce.plans import employees as E
 from workforce.sources import tables
@@ -260,7 +261,7 @@ def local_login_hours(logins: DataFrame, employees: DataFrame, locations: DataFr
         "employee_id", C.truncate_micros("login_at", LOCAL_HOUR_BUCKET_MICROS).alias("_slot")
     ).agg(F.count(F.lit(1)).alias("_n"))
     people = E.dedupe(employees).select(F.col("id").alias("_id"), E.location().alias("location"))
-    offices = E.small(locations.select(F.col("location").alias("_loc"), "time_zone"), 100_000)
+    offices = broadcast_if_small(locations.select(F.col("location").alias("_loc"), "time_zone"), 100_000)
     joined = buckets.join(people, buckets["employee_id"] == people["_id"]).join(
         offices, F.col("location") == F.col("_loc")
     )

@@ -30,7 +30,7 @@ from workforce.operators import quality
 from workforce.plans import employees as E
 from workforce.plans.journal import Journal, read_journal
 from workforce.schema import EMPLOYEE_SCHEMA, conform
-from workforce.sources.sinks import output_path, read_back, resolve_format, write_table
+from workforce.sources.sinks import output_path, read_back, write_table
 
 JOURNAL_NAME = "processing_journal.jsonl"
 HISTORY_NAME = "_journal_history"
@@ -318,4 +318,4 @@ def quarantine_invalid_employees_job(spark: SparkSession, root: str) -> DataFram
     return read_back(spark, bad_path).select("id", "name", "reasons")
 
 
-__all__ = ["run_reports", "written_counts", "round_trip_check", "journal_records", "resolve_format"]
+__all__ = ["run_reports", "written_counts", "round_trip_check", "journal_records"]

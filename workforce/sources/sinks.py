@@ -15,21 +15,21 @@ _AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 _EXTENSIONS = {"parquet": "parquet", "avro": "avro", "json": "jsonl", "orc": "orc"}
 
 
-def avro_format(spark: SparkSession) -> str:
-    """The data source name under which Avro is available in this session."""
-    for name in _AVRO_FORMATS:
-        try:
-            spark._jvm.org.apache.spark.sql.execution.datasources.DataSource.lookupDataSource(
-                name, spark._jsparkSession.sessionState().conf()
-            )
-            return name
-        except Exception:
-            continue
-    raise RuntimeError("Avro support (spark-avro) is not available in this session")
+def _missing_source(err: Exception) -> bool:
+    text = str(err)
+    return "DATA_SOURCE_NOT_FOUND" in text or "Failed to find data source" in text
 
 
-def resolve_format(spark: SparkSession, fmt: str) -> str:
-    return avro_format(spark) if fmt == "avro" else fmt
+def _with_format(fmt: str, action):
+    """Run ``action(format_name)``; for Avro fall back to the file format class if the short name is unknown."""
+    if fmt != "avro":
+        return action(fmt)
+    try:
+        return action(_AVRO_FORMATS[0])
+    except Exception as err:
+        if not _missing_source(err):
+            raise
+        return action(_AVRO_FORMATS[1])
 
 
 def output_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -44,14 +44,18 @@ def write_table(
     mode: str = "overwrite",
 ) -> None:
     """Write ``df`` to ``path``, replacing earlier contents by default."""
-    writer = df.write.mode(mode).format(resolve_format(df.sparkSession, fmt))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+
+    def save(name: str) -> None:
+        writer = df.write.mode(mode).format(name)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(path)
+
+    _with_format(fmt, save)
 
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(resolve_format(spark, fmt)).load(path)
+    return _with_format(fmt, lambda name: spark.read.format(name).load(path))
 
 
 def write_outputs(
