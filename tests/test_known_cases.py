@@ -43,12 +43,12 @@ def employee_rows(overrides=None):
 
 
 @pytest.fixture()
-def t7(spark):
+def team(spark):
     return spark.createDataFrame(employee_rows(), EMPLOYEE_SCHEMA)
 
 
-def test_department_aggregations_t7(t7):
-    rows = {r["department"]: r for r in E.department_aggregations(t7).collect()}
+def test_department_aggregations_known(team):
+    rows = {r["department"]: r for r in E.department_aggregations(team).collect()}
     assert len(rows) == 4
     eng = rows["Engineering"]
     assert eng["employee_count"] == 2
@@ -57,33 +57,33 @@ def test_department_aggregations_t7(t7):
     assert eng["avg_satisfaction"] == pytest.approx(6.0)
 
 
-def test_cohorts_t7(t7):
-    assert sorted(r.id for r in E.high_performers(t7).collect()) == [1, 5]
-    assert [r.id for r in E.underperformers(t7).collect()] == [4]
-    flags = {r.id: r.is_senior_employee for r in E.employee_with_mentor_flags(t7).collect()}
+def test_cohorts_known(team):
+    assert sorted(r.id for r in E.high_performers(team).collect()) == [1, 5]
+    assert [r.id for r in E.underperformers(team).collect()] == [4]
+    flags = {r.id: r.is_senior_employee for r in E.employee_with_mentor_flags(team).collect()}
     assert flags == {1: True, 2: False, 3: True, 4: False, 5: False}
-    assert sorted(r.id for r in E.senior_employees(t7).collect()) == [1, 3]
+    assert sorted(r.id for r in E.senior_employees(team).collect()) == [1, 3]
 
 
-def test_enrichment_t7(t7):
-    rows = {r.id: r for r in E.enrich(t7).collect()}
+def test_enrichment_known(team):
+    rows = {r.id: r for r in E.enrich(team).collect()}
     assert {r.age_group for r in rows.values()} == {"Adult"}
     assert {r.salary_category for r in rows.values()} == {"Medium"}
     assert {i for i, r in rows.items() if r.is_high_performer} == {1, 3, 5}
     assert rows[1].full_name == "Alice User"
 
 
-def test_time_reports_t6(t7):
-    trends = [tuple(r) for r in E.hiring_trends(t7).collect()]
+def test_time_reports_known(team):
+    trends = [tuple(r) for r in E.hiring_trends(team).collect()]
     assert trends == [
         (2018, 7, 1, 70000.0), (2019, 3, 1, 60000.0), (2020, 1, 1, 50000.0), (2020, 11, 1, 65000.0), (2021, 2, 1, 55000.0)
     ]
-    hours = [(r[0], r[1], round(r[2], 4)) for r in E.login_patterns(t7).collect()]
+    hours = [(r[0], r[1], round(r[2], 4)) for r in E.login_patterns(team).collect()]
     assert hours == [(8, 1, 3.5), (9, 2, 8.65), (10, 1, 6.0), (11, 1, 9.2)]
-    assert {r.login_day_of_week for r in E.time_parts(t7).collect()} == {"Sun"}
+    assert {r.login_day_of_week for r in E.time_parts(team).collect()} == {"Sun"}
 
 
-def test_rankings_t5(spark):
+def test_rankings_known(spark):
     rows = employee_rows()
     rows = [r for r in rows]
     df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
@@ -96,7 +96,7 @@ def test_rankings_t5(spark):
         assert (got[i].rank_in_dept, got[i].salary_percentile, got[i].salary_vs_dept_avg) == (1, 0.0, 0.0)
 
 
-def test_quality_t2(spark):
+def test_quality_with_missing_values(spark):
     df = spark.createDataFrame(
         employee_rows({2: {"name": None}, 3: {"age": None}, 4: {"salary": None}}), EMPLOYEE_SCHEMA
     )
@@ -108,7 +108,7 @@ def test_quality_t2(spark):
     assert tuple(report) == (5, 2, 3)
 
 
-def test_skills_t4(spark):
+def test_skills_without_departments(spark):
     skills = {1: ["Python", "SQL", "Spark"], 2: ["Java", "Excel"], 3: ["Python", "R", "Tableau"]}
     df = spark.createDataFrame(
         employee_rows({i: {"skills": s, "metadata": {"level": lv}} for i, (s, lv) in
@@ -125,10 +125,10 @@ def test_skills_t4(spark):
     assert "metadata" not in E.flattened_employee_data(df).columns
 
 
-def test_map_filter_t3(t7):
-    assert t7.filter("is_active").count() == 4
-    assert t7.filter("salary > 60000").count() == 2
-    assert [r.id for r in E.department_salary_filter(t7).collect()] == [4]
+def test_map_value_filter(team):
+    assert team.filter("is_active").count() == 4
+    assert team.filter("salary > 60000").count() == 2
+    assert [r.id for r in E.department_salary_filter(team).collect()] == [4]
 
 
 def test_empty_input(spark):
