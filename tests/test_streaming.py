@@ -67,3 +67,17 @@ def test_update_stream_equals_batch_merge(spark, data_dir, scratch):
     streamed = oracle.rows_of_spark(SU.current_records(spark, f"{scratch}/state", emp))
     batch = oracle.rows_of_spark(CH.apply_employee_updates(emp, tables.employee_updates(spark, root)))
     oracle.assert_same_rows(streamed, batch)
+
+
+def test_finished_windows_are_final(spark, data_dir, scratch):
+    log = tables.logins(spark, str(data_dir / "sf0.001"))
+    writes = arrival_files(log, f"{scratch}/src", 4)
+    for w in writes[:2]:
+        w()
+    SL.count_windows(spark, f"{scratch}/src", f"{scratch}/w", f"{scratch}/ck", max_files_per_trigger=1)
+    early = {r.window_start: (r.attempts, r.successes) for r in SL.read_finished(spark, f"{scratch}/w").collect()}
+    for w in writes[2:]:
+        w()
+    SL.count_windows(spark, f"{scratch}/src", f"{scratch}/w", f"{scratch}/ck", max_files_per_trigger=1)
+    final = {r.window_start: (r.attempts, r.successes) for r in SL.hourly_counts(spark, f"{scratch}/w").collect()}
+    assert early and all(final[k] == v for k, v in early.items())

@@ -190,7 +190,11 @@ def current_employee_table(employees: DataFrame, updates: DataFrame) -> DataFram
     Department, level and location go back into ``metadata``; employees that
     exist only in the feed get NULL snapshot columns.
     """
-    merged = apply_employee_updates(employees, updates)
+    return with_snapshot_columns(apply_employee_updates(employees, updates), employees)
+
+
+def with_snapshot_columns(merged: DataFrame, employees: DataFrame) -> DataFrame:
+    """Current records with the other snapshot columns of each id; map fields written back."""
     snap = E.dedupe(employees).drop("salary", "is_active")
     joined = merged.join(snap, "id", "left")
     meta = F.map_concat(

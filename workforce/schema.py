@@ -134,25 +134,57 @@ def _lossless(source: DataType, target: DataType) -> bool:
     return False
 
 
+def _atomic(t: DataType) -> bool:
+    return not isinstance(t, (ArrayType, MapType, StructType))
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly the declared columns, in order, with the declared types.
 
-    Extra columns are dropped. A missing column, or one whose type cannot be
-    converted without loss, raises ``SchemaMismatch`` naming it. The result is
-    a single projection, so Catalyst still prunes columns and pushes filters
-    into the scan.
+    Extra columns are dropped. A missing column raises ``SchemaMismatch``
+    naming it. Widening conversions (int to bigint, float to double, ...) are
+    applied directly. Other conversions between plain types are checked on
+    the values, in one aggregate: if any non-NULL value does not survive the
+    conversion unchanged, ``SchemaMismatch`` names the column. Nested types
+    must already convert without loss. The result is a single projection, so
+    Catalyst still prunes columns and pushes filters into the scan.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaMismatch(f"missing column(s): {', '.join(missing)}")
-    bad = [
-        f"{f.name} ({present[f.name].simpleString()} -> {f.dataType.simpleString()})"
-        for f in schema.fields
-        if not _lossless(present[f.name], f.dataType)
-    ]
+    to_check = []
+    bad = []
+    for f in schema.fields:
+        source = present[f.name]
+        if source == f.dataType or _lossless(source, f.dataType):
+            continue
+        if _atomic(source) and _atomic(f.dataType):
+            to_check.append(f)
+        else:
+            bad.append(f"{f.name} ({source.simpleString()} -> {f.dataType.simpleString()})")
     if bad:
         raise SchemaMismatch(f"column(s) not convertible without loss: {', '.join(bad)}")
+    if to_check:
+        lost = df.agg(
+            *[
+                F.count_if(
+                    F.col(f.name).isNotNull()
+                    & (
+                        F.col(f.name).try_cast(f.dataType).isNull()
+                        | (F.col(f.name).try_cast(f.dataType).try_cast(present[f.name]) != F.col(f.name))
+                    )
+                ).alias(f.name)
+                for f in to_check
+            ]
+        ).first()
+        lossy = [
+            f"{f.name} ({present[f.name].simpleString()} -> {f.dataType.simpleString()}, {lost[f.name]} value(s))"
+            for f in to_check
+            if lost[f.name]
+        ]
+        if lossy:
+            raise SchemaMismatch(f"column(s) not convertible without loss: {', '.join(lossy)}")
     return df.select(
         [
             F.col(f.name) if present[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)

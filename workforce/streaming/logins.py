@@ -89,11 +89,14 @@ def count_windows(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("_late", lateness > F.lit(ON_TIME_MICROS))
         tagged.filter(~F.col("_late")).groupBy(start.alias("window_start")).agg(
-            F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("success")).alias("successes")
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(F.col("success")).alias("successes"),
+            F.max("received_at").alias("last_arrival"),
         ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
-        tagged.filter(F.col("_late")).agg(F.count(F.lit(1)).alias("late_events")).write.mode("overwrite").parquet(
-            f"{root}/late/batch_id={batch_id}"
-        )
+        tagged.filter(F.col("_late")).agg(
+            F.count(F.lit(1)).alias("late_events"), F.max("received_at").alias("last_arrival")
+        ).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
+        finished_windows(batch.sparkSession, root).write.mode("overwrite").parquet(f"{root}/finished")
 
     query = (
         events.writeStream.foreachBatch(write_batch)
@@ -105,18 +108,33 @@ def count_windows(
 
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Window rows summed over all batches written so far."""
+    """Window rows summed over all batches written so far (finished or not)."""
     partials = spark.read.parquet(f"{root}/partials")
     return partials.groupBy("window_start").agg(
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_MICROS)).alias("window_end"),
         F.sum("attempts").alias("attempts"),
         F.sum("successes").alias("successes"),
-    ).select("window_start", F.col("window_end"), "attempts", "successes")
+    ).select("window_start", "window_end", "attempts", "successes")
 
 
 def finished_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Windows that no on-time event can still reach: ended two hours before the latest arrival."""
-    return hourly_counts(spark, root)
+    """Windows no on-time event can still reach.
+
+    Events arrive in ``received_at`` order and count only when at most two
+    hours late, so once an event has arrived at time ``t`` every later counted
+    event has ``login_at >= t - 2h``: windows ending by then are final.
+    """
+    arrivals = spark.read.parquet(f"{root}/partials").select("last_arrival").unionByName(
+        spark.read.parquet(f"{root}/late").select("last_arrival")
+    )
+    horizon = arrivals.select(F.max("last_arrival")).scalar()
+    cutoff = F.timestamp_micros(F.unix_micros(horizon) - F.lit(ON_TIME_MICROS))
+    return hourly_counts(spark, root).filter(F.col("window_end") <= cutoff)
+
+
+def read_finished(spark: SparkSession, root: str) -> DataFrame:
+    """The finished-windows table as last written by the stream."""
+    return spark.read.parquet(f"{root}/finished")
 
 
 def late_event_count(spark: SparkSession, root: str) -> DataFrame:

@@ -25,12 +25,28 @@ def read_update_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 
 def merge_update_stream(
-    spark: SparkSession, source: str, state_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    employees: DataFrame | None = None,
 ) -> StreamingQuery:
+    """Fold each batch of changes; with ``employees``, also rewrite the current table each batch.
+
+    The current table (``<state_root>/current``) holds every present
+    employee's snapshot columns with the merged fields, as
+    ``workforce.plans.changes.current_employee_table`` builds it.
+    """
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         CH.fold_changes(CH.valid_changes(batch)).write.mode("overwrite").parquet(
             f"{state_root}/folds/batch_id={batch_id}"
         )
+        if employees is not None:
+            current_table(batch.sparkSession, state_root, employees).write.mode("overwrite").parquet(
+                f"{state_root}/current"
+            )
 
     query = (
         read_update_stream(spark, source, max_files_per_trigger)
@@ -56,3 +72,10 @@ def current_records(spark: SparkSession, state_root: str, employees: DataFrame)
     """The current employee records: the snapshot with every folded batch applied."""
     folds = spark.read.parquet(f"{state_root}/folds").drop("batch_id")
     return CH.apply_fold(snapshot_start(employees), CH.merge_folds(folds))
+
+
+def current_table(spark: SparkSession, state_root: str, employees: DataFrame) -> DataFrame:
+    """All snapshot columns of every present employee, merged fields written back."""
+    from workforce.plans.changes import with_snapshot_columns
+
+    return with_snapshot_columns(current_records(spark, state_root, employees), employees)
