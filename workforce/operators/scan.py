@@ -6,14 +6,17 @@ the table, that task is the whole job. ``running`` instead partitions by
 ``(key, bucket)``, where the bucket is a coarse, order-preserving function of
 the order column (a day of ``changed_at``, an hour of ``login_at``):
 
-1. an aggregate per ``(key, bucket)`` (partial aggregation, so skew-proof),
-2. a carry per bucket: the aggregate over all earlier (or later) buckets of
-   the key, computed by a window over the small bucket table,
-3. one carry row per bucket is unioned with the data, and a single window per
-   ``(key, bucket)`` runs over data and carry together.
+1. the rows are hash-partitioned once by ``(key, bucket)``;
+2. from that same exchange, an aggregate per ``(key, bucket)`` (no further
+   shuffle) and the in-bucket running values (a window that needs no further
+   shuffle either);
+3. a carry per bucket, the aggregate over all earlier (or later) buckets of
+   the key, from a window over the small bucket table;
+4. the carry joined back on ``(key, bucket)``: only the small side moves
+   (adaptive execution broadcasts it when it is small enough).
 
 Only associative aggregates are supported (``max``, ``min``, ``sum``), so the
-carry composes exactly with the in-bucket part. The data is shuffled once.
+carry composes exactly with the in-bucket part.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
+_COMBINE = {"max": F.greatest, "min": F.least}
 
 
 def running(
@@ -47,42 +51,44 @@ def running(
         raise ValueError("direction must be 'preceding' or 'following'")
     by = list(by)
     names = list(values)
-    keyed = df.withColumn("_bucket", bucket)
-
-    per_bucket = keyed.groupBy(*by, "_bucket").agg(
-        *[_AGGS[agg](expr).alias(name) for name, (agg, expr) in values.items()]
+    keyed = (
+        df.withColumn("_bucket", bucket)
+        .withColumns({f"_v_{n}": expr for n, (_, expr) in values.items()})
+        .repartition(*by, "_bucket")
     )
+
+    per_bucket = keyed.groupBy(*by, "_bucket").agg(*[_AGGS[values[n][0]](f"_v_{n}").alias(f"_b_{n}") for n in names])
     if direction == "preceding":
-        earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        others = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     else:
-        earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+        others = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
     carry = per_bucket.select(
-        *by,
-        "_bucket",
-        F.lit(True).alias("_carry"),
-        *[_AGGS[values[n][0]](n).over(earlier).alias(f"_v_{n}") for n in names],
+        *[F.col(c).alias(f"_k_{c}") for c in by],
+        F.col("_bucket").alias("_k_bucket"),
+        *[_AGGS[values[n][0]](f"_b_{n}").over(others).alias(f"_c_{n}") for n in names],
     )
 
-    data = keyed.select(
-        *df.columns,
-        "_bucket",
-        F.lit(False).alias("_carry"),
-        *[expr.alias(f"_v_{n}") for n, (_, expr) in values.items()],
-    )
-    both = data.unionByName(carry, allowMissingColumns=True)
-
+    w = Window.partitionBy(*by, "_bucket").orderBy(*order)
     if direction == "preceding":
-        w = Window.partitionBy(*by, "_bucket").orderBy(F.col("_carry").desc(), *order)
         w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     else:
-        w = Window.partitionBy(*by, "_bucket").orderBy(F.col("_carry").asc(), *order)
         w = w.rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
-    scanned = both.select(
-        *df.columns,
-        "_carry",
-        *[_AGGS[values[n][0]](f"_v_{n}").over(w).alias(n) for n in names],
+    inside = keyed.select(
+        *df.columns, "_bucket", *[_AGGS[values[n][0]](f"_v_{n}").over(w).alias(f"_i_{n}") for n in names]
     )
-    return scanned.filter(~F.col("_carry")).drop("_carry")
+
+    cond = [inside[c] == carry[f"_k_{c}"] for c in by] + [inside["_bucket"] == carry["_k_bucket"]]
+    joined = inside.join(carry, cond, "left")
+    out = []
+    for n in names:
+        agg = values[n][0]
+        a, b = F.col(f"_i_{n}"), F.col(f"_c_{n}")
+        if agg == "sum":
+            value = F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+        else:
+            value = _COMBINE[agg](a, b)
+        out.append(value.alias(n))
+    return joined.select(*df.columns, *out)
 
 
 def time_bucket(ts: str | Column, step_micros: int) -> Column:
