@@ -227,10 +227,11 @@ def round_trip_check(spark: SparkSession, input_path: str, root: str, fmt: str)
         want = comparable(expected[name])
         got = comparable(_like(back, expected[name]))
         diff = got.exceptAll(want).unionByName(want.exceptAll(got))
+        row_count = back.select(F.count(F.lit(1))).scalar()
         frames.append(
-            back.agg(F.count(F.lit(1)).alias("row_count"))
-            .crossJoin(diff.agg((F.count(F.lit(1)) == 0).alias("same_content")))
-            .select(F.lit(name).alias("output_table"), "row_count", "same_content")
+            diff.agg((F.count(F.lit(1)) == 0).alias("same_content")).select(
+                F.lit(name).alias("output_table"), row_count.alias("row_count"), "same_content"
+            )
         )
     out = frames[0]
     for f in frames[1:]:
