@@ -240,3 +240,9 @@ def test_tenure_leap_day(spark):
     assert years == [5, 1, 11]
     years = [r[0] for r in df.select(E.whole_years(F.col("d"), F.lit(dt.date(2025, 2, 28)))).collect()]
     assert years == [4, 1, 11]
+
+
+def test_bucketize_null_label(spark):
+    df = spark.createDataFrame([(10,), (None,)], "age int")
+    got = [r[0] for r in df.select(E.C.bucketize("age", (25,), ("Young", "Older"), null_label=None)).collect()]
+    assert got == ["Young", None]

@@ -37,16 +37,19 @@ def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_FALL_THROUGH = object()
+
+
 def bucketize(
     value: str | Column,
     edges: Sequence[float],
     labels: Sequence[str],
-    null_label: str | None = "__fallthrough__",
+    null_label=_FALL_THROUGH,
 ) -> Column:
     """Label ``value`` by exclusive upper ``edges``; len(labels) == len(edges) + 1.
 
     A value that is not below any edge, NULL included, takes the last label,
-    unless ``null_label`` is given explicitly (``None`` gives NULL for NULL).
+    unless ``null_label`` is given (a label, or ``None`` for NULL).
     """
     if len(labels) != len(edges) + 1:
         raise ValueError("bucketize needs one more label than edges")
@@ -55,7 +58,7 @@ def bucketize(
     for edge, label in zip(edges[1:], labels[1:-1]):
         expr = expr.when(v < F.lit(edge), F.lit(label))
     expr = expr.otherwise(F.lit(labels[-1]))
-    if null_label != "__fallthrough__":
+    if null_label is not _FALL_THROUGH:
         expr = F.when(v.isNull(), F.lit(null_label)).otherwise(expr)
     return expr
 

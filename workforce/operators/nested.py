@@ -20,12 +20,11 @@ def flatten_map(
     the text value into the wanted type (``None`` keeps the text). A NULL map
     or a missing key gives NULL.
     """
-    out = df
     cols = {}
     for name, (key, parser) in fields.items():
         value = F.col(map_col).getItem(key)
         cols[name] = parser(value) if parser is not None else value
-    out = out.withColumns(cols)
+    out = df.withColumns(cols)
     return out.drop(map_col) if drop else out
 
 
