@@ -34,7 +34,6 @@ SENIOR_TOP_K = 2
 SENIOR_MIN_PROJECTS = 25
 
 
-
 def department() -> Column:
     """``metadata['department']`` as stored."""
     return C.map_value("metadata", "department")
