@@ -76,26 +76,24 @@ def count_windows(
 ) -> StreamingQuery:
     """Hourly attempts and successes by event time, dropping events more than two hours late.
 
-    Each micro-batch of distinct events is split: on-time events are counted
-    per hour window and written as that batch's partial counts, late events
-    are counted into a ledger. Both are written to ``batch_id=<n>`` folders,
-    so a replayed batch overwrites its own output (idempotent). Windows are
-    summed over batches by ``hourly_counts``.
+    Each micro-batch of distinct events is counted per hour of ``login_at``
+    and per lateness class (``late``: more than two hours late), and written
+    to its ``batch_id=<n>`` folder, so a replayed batch overwrites its own
+    output (idempotent). On-time counts are summed over batches by
+    ``hourly_counts``; late ones form the dropped-event ledger
+    (``late_event_count``). After each batch the finished windows are
+    rewritten to ``<root>/finished``.
     """
     events = distinct_events(read_login_stream(spark, source, max_files_per_trigger))
     lateness = F.unix_micros("received_at") - F.unix_micros("login_at")
     start = C.truncate_micros("login_at", WINDOW_MICROS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_late", lateness > F.lit(ON_TIME_MICROS))
-        tagged.filter(~F.col("_late")).groupBy(start.alias("window_start")).agg(
+        batch.groupBy(start.alias("window_start"), (lateness > F.lit(ON_TIME_MICROS)).alias("late")).agg(
             F.count(F.lit(1)).alias("attempts"),
             F.count_if(F.col("success")).alias("successes"),
             F.max("received_at").alias("last_arrival"),
         ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
-        tagged.filter(F.col("_late")).agg(
-            F.count(F.lit(1)).alias("late_events"), F.max("received_at").alias("last_arrival")
-        ).write.mode("overwrite").parquet(f"{root}/late/batch_id={batch_id}")
         finished_windows(batch.sparkSession, root).write.mode("overwrite").parquet(f"{root}/finished")
 
     query = (
@@ -109,7 +107,7 @@ def count_windows(
 
 def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Window rows summed over all batches written so far (finished or not)."""
-    partials = spark.read.parquet(f"{root}/partials")
+    partials = spark.read.parquet(f"{root}/partials").filter(~F.col("late"))
     return partials.groupBy("window_start").agg(
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_MICROS)).alias("window_end"),
         F.sum("attempts").alias("attempts"),
@@ -124,10 +122,7 @@ def finished_windows(spark: SparkSession, root: str) -> DataFrame:
     hours late, so once an event has arrived at time ``t`` every later counted
     event has ``login_at >= t - 2h``: windows ending by then are final.
     """
-    arrivals = spark.read.parquet(f"{root}/partials").select("last_arrival").unionByName(
-        spark.read.parquet(f"{root}/late").select("last_arrival")
-    )
-    horizon = arrivals.select(F.max("last_arrival")).scalar()
+    horizon = spark.read.parquet(f"{root}/partials").select(F.max("last_arrival")).scalar()
     cutoff = F.timestamp_micros(F.unix_micros(horizon) - F.lit(ON_TIME_MICROS))
     return hourly_counts(spark, root).filter(F.col("window_end") <= cutoff)
 
@@ -138,4 +133,6 @@ def read_finished(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_event_count(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/late").agg(F.sum("late_events").alias("late_events"))
+    """Events dropped for arriving more than two hours late."""
+    late = spark.read.parquet(f"{root}/partials").filter(F.col("late"))
+    return late.agg(F.coalesce(F.sum("attempts"), F.lit(0)).alias("late_events"))
