@@ -308,7 +308,14 @@ def employee_reports_avro_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_employees_typed_job(spark: SparkSession, root: str) -> DataFrame:
-    return read_employees_typed(spark, f"{root}/employees.parquet")
+    """Read and conform the snapshot; the journal of the read is saved in a fresh folder."""
+    from workforce.session import fresh_folder
+
+    journal = Journal()
+    try:
+        return read_employees_typed(spark, f"{root}/employees.parquet", journal)
+    finally:
+        journal.write(spark, f"{fresh_folder(spark, 'typed_read')}/{JOURNAL_NAME}")
 
 
 def quarantine_invalid_employees_job(spark: SparkSession, root: str) -> DataFrame:
