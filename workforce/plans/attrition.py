@@ -73,9 +73,9 @@ def pipeline(feature_cols: list[str]) -> Pipeline:
     return Pipeline(stages=[assembler, lr])
 
 
-def fit(employees: DataFrame, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
+def fit(employees: DataFrame, seed: int = 42, data: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training ids; returns the model and the split feature table."""
-    data = split(features(employees), seed)
+    data = data if data is not None else split(features(employees), seed)
     cols = [c for c in data.columns if c.startswith(("f_", "m_"))]
     model = pipeline(cols).fit(data.filter("in_training"))
     return model, data
@@ -105,10 +105,20 @@ def holdout_auc(model: PipelineModel, data: DataFrame) -> float:
 
 
 def train_and_score(spark: SparkSession, employees: DataFrame, model_path: str, scores_path: str, seed: int = 42) -> DataFrame:
-    """Fit, save the model, write the scores table and return it."""
-    model, data = fit(employees, seed)
-    model.write().overwrite().save(model_path)
-    score(model, data).write.mode("overwrite").parquet(scores_path)
+    """Fit, save the model, write the scores table and return it.
+
+    The feature table is persisted while it is read twice (training, then
+    scoring every id) and released afterwards.
+    """
+    from pyspark import StorageLevel
+
+    data = split(features(employees), seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, _ = fit(employees, seed, data)
+        model.write().overwrite().save(model_path)
+        score(model, data).write.mode("overwrite").parquet(scores_path)
+    finally:
+        data.unpersist()
     return spark.read.parquet(scores_path)
 
 
