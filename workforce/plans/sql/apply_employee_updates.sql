@@ -1,4 +1,6 @@
 -- Current record of every employee after replaying the change feed over the snapshot.
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (last_change_at AT TIME ZONE 'UTC' AS last_change_at) FROM (
 WITH c AS (SELECT * FROM (SELECT * REPLACE (lower(regexp_replace(op, '^[\s\x{00A0}\x{2000}-\x{200A}\x{202F}\x{205F}\x{3000}]+|[\s\x{00A0}\x{2000}-\x{200A}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS op)
   FROM (SELECT DISTINCT * FROM employee_updates)) WHERE op IN ('upsert', 'delete') ),
 s AS (SELECT *, sum(CASE WHEN op = 'delete' THEN 1 ELSE 0 END) OVER w AS seg,
@@ -29,3 +31,4 @@ cur AS (
   FROM d FULL OUTER JOIN f ON d.id = f.employee_id LEFT JOIN v ON v.employee_id = f.employee_id
   WHERE CASE WHEN f.employee_id IS NOT NULL THEN f.last_op = 'upsert' ELSE true END)
 SELECT * FROM cur
+)

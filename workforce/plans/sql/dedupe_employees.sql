@@ -1,6 +1,9 @@
 -- One row per id: latest login, then highest salary (NaN and NULL lowest), then smallest name.
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (last_login AT TIME ZONE 'UTC' AS last_login) FROM (
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY last_login DESC NULLS LAST,
          CASE WHEN isnan(salary) THEN NULL ELSE salary END DESC NULLS LAST, name ASC NULLS LAST) AS rn
   FROM employees WHERE id IS NOT NULL)
 WHERE rn = 1
+)

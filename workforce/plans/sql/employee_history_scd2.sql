@@ -1,4 +1,6 @@
 -- Version history: one version per upsert, fields carried over within a run of upserts, closed by the next change.
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (valid_from AT TIME ZONE 'UTC' AS valid_from, valid_to AT TIME ZONE 'UTC' AS valid_to) FROM (
 WITH c AS (SELECT * FROM (SELECT * REPLACE (lower(regexp_replace(op, '^[\s\x{00A0}\x{2000}-\x{200A}\x{202F}\x{205F}\x{3000}]+|[\s\x{00A0}\x{2000}-\x{200A}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS op)
   FROM (SELECT DISTINCT * FROM employee_updates)) WHERE op IN ('upsert', 'delete')),
 s AS (SELECT *, sum(CASE WHEN op = 'delete' THEN 1 ELSE 0 END) OVER (PARTITION BY employee_id ORDER BY changed_at, update_id) AS seg,
@@ -14,3 +16,4 @@ SELECT employee_id, update_id, changed_at AS valid_from, valid_to,
 FROM s
 WINDOW w AS (PARTITION BY employee_id, seg ORDER BY changed_at, update_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 QUALIFY op = 'upsert'
+)

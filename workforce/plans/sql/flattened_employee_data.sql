@@ -1,4 +1,6 @@
 -- Complete enriched rows with department, level and location lifted out of the map.
+-- Timestamps are returned as UTC wall-clock values.
+SELECT * REPLACE (last_login AT TIME ZONE 'UTC' AS last_login) FROM (
 SELECT id, name, age, salary, is_active, join_date, last_login, rating, skills, address, bonus,
        projects_completed, satisfaction_score,
        name || ' User' AS full_name,
@@ -9,3 +11,4 @@ SELECT id, name, age, salary, is_active, join_date, last_login, rating, skills,
        CASE WHEN regexp_full_match(trim(metadata['level']), '[+-]?[0-9]+') THEN TRY_CAST(trim(metadata['level']) AS INTEGER) END AS level,
        metadata['location'] AS location
 FROM employees WHERE id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL AND salary IS NOT NULL AND NOT isnan(salary)
+)
