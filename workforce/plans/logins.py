@@ -140,34 +140,37 @@ def login_volume_outliers(logins: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS, bucket_micros: int = C.MICROS_PER_HOUR) -> DataFrame:
+def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Sessions of successful logins separated by more than ``gap_micros`` of inactivity.
 
-    Two ``running`` scans bucketed by hour (so a hot account is scanned in
-    parallel): the previous login time of each event, then the start of the
-    session each event belongs to. A final partial aggregation per
-    (employee, session start) gives the sessions.
+    Time is cut into buckets exactly ``gap_micros`` wide. Two consecutive
+    logins in one bucket are less than the gap apart, so a session can only
+    start at the first login of a bucket, and whether it does depends only
+    on the previous non-empty bucket's last login. The events are therefore
+    aggregated per (employee, bucket) into first login, last login and count
+    (partial aggregation: a hot account costs one row per bucket and task),
+    and the rest runs on that bucket table: a window over each employee's
+    buckets marks the starting buckets and carries the latest start forward,
+    and a final aggregate per (employee, session start) gives each session's
+    end and size. The bucket table of an employee holds at most one row per
+    gap-wide slot of time, however many events it has.
     """
-    events = successful(logins).select("employee_id", "login_id", "login_at")
-    order = [F.col("login_at").asc(), F.col("login_id").asc()]
-    bucket = time_bucket("login_at", bucket_micros)
-    with_prev = running(
-        events, ["employee_id"], order, bucket, {"_prev": ("max", F.col("login_at"))}, "preceding", inclusive=False
+    events = successful(logins)
+    buckets = events.groupBy("employee_id", time_bucket("login_at", gap_micros).alias("_b")).agg(
+        F.min("login_at").alias("_first"), F.max("login_at").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
-    gap = F.unix_micros("login_at") - F.unix_micros("_prev")
-    starts = with_prev.withColumn("_starts", F.col("_prev").isNull() | (gap > F.lit(gap_micros)))
-    with_start = running(
-        starts.drop("_prev"),
-        ["employee_id"],
-        order,
-        bucket,
-        {"session_start": ("max", F.when(F.col("_starts"), F.col("login_at")))},
-        "preceding",
-        inclusive=True,
+    by_time = Window.partitionBy("employee_id").orderBy("_b")
+    previous_last = F.lag("_last").over(by_time)
+    gap = F.unix_micros("_first") - F.unix_micros(previous_last)
+    marked = buckets.withColumn(
+        "_start", F.when(previous_last.isNull() | (gap > F.lit(gap_micros)), F.col("_first"))
+    )
+    carried = marked.withColumn(
+        "session_start", F.max("_start").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return carried.groupBy("employee_id", "session_start").agg(
+        F.max("_last").alias("session_end"), F.sum("_n").alias("logins")
     )
-    return with_start.groupBy("employee_id", "session_start").agg(
-        F.max("login_at").alias("session_end"), F.count(F.lit(1)).alias("logins")
-    ).select("employee_id", "session_start", "session_end", "logins")
 
 
 def failed_login_bursts(
