@@ -81,3 +81,6 @@ def test_finished_windows_are_final(spark, data_dir, scratch):
     SL.count_windows(spark, f"{scratch}/src", f"{scratch}/w", f"{scratch}/ck", max_files_per_trigger=1)
     final = {r.window_start: (r.attempts, r.successes) for r in SL.hourly_counts(spark, f"{scratch}/w").collect()}
     assert early and all(final[k] == v for k, v in early.items())
+    finished = [r.window_start for r in SL.read_finished(spark, f"{scratch}/w").collect()]
+    assert len(finished) == len(set(finished)) > len(early)
+    assert all(final[r.window_start] == (r.attempts, r.successes) for r in SL.read_finished(spark, f"{scratch}/w").collect())

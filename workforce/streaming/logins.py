@@ -81,8 +81,8 @@ def count_windows(
     to its ``batch_id=<n>`` folder, so a replayed batch overwrites its own
     output (idempotent). On-time counts are summed over batches by
     ``hourly_counts``; late ones form the dropped-event ledger
-    (``late_event_count``). After each batch the finished windows are
-    rewritten to ``<root>/finished``.
+    (``late_event_count``). Each batch also appends the windows that became
+    final with it to ``<root>/finished`` (see ``newly_finished``).
     """
     events = distinct_events(read_login_stream(spark, source, max_files_per_trigger))
     lateness = F.unix_micros("received_at") - F.unix_micros("login_at")
@@ -94,7 +94,9 @@ def count_windows(
             F.count_if(F.col("success")).alias("successes"),
             F.max("received_at").alias("last_arrival"),
         ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
-        finished_windows(batch.sparkSession, root).write.mode("overwrite").parquet(f"{root}/finished")
+        newly_finished(batch.sparkSession, root, batch_id).write.mode("overwrite").parquet(
+            f"{root}/finished/batch_id={batch_id}"
+        )
 
     query = (
         events.writeStream.foreachBatch(write_batch)
@@ -105,9 +107,11 @@ def count_windows(
     return _run(query)
 
 
-def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+def hourly_counts(spark: SparkSession, root: str, upto_batch: int | None = None) -> DataFrame:
     """Window rows summed over all batches written so far (finished or not)."""
     partials = spark.read.parquet(f"{root}/partials").filter(~F.col("late"))
+    if upto_batch is not None:
+        partials = partials.filter(F.col("batch_id") <= upto_batch)
     return partials.groupBy("window_start").agg(
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_MICROS)).alias("window_end"),
         F.sum("attempts").alias("attempts"),
@@ -127,9 +131,27 @@ def finished_windows(spark: SparkSession, root: str) -> DataFrame:
     return hourly_counts(spark, root).filter(F.col("window_end") <= cutoff)
 
 
+def newly_finished(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """Windows that became final with batch ``batch_id``.
+
+    A window is final once its end is two hours before the latest arrival;
+    the windows whose end lies between the horizon before this batch and the
+    horizon after it are final now and were not before, so every window is
+    appended exactly once.
+    """
+    partials = spark.read.parquet(f"{root}/partials")
+    before = partials.filter(F.col("batch_id") < batch_id).select(F.max("last_arrival")).scalar()
+    after = partials.filter(F.col("batch_id") <= batch_id).select(F.max("last_arrival")).scalar()
+    shift = F.lit(ON_TIME_MICROS)
+    old_cut = F.timestamp_micros(F.unix_micros(before) - shift)
+    new_cut = F.timestamp_micros(F.unix_micros(after) - shift)
+    counts = hourly_counts(spark, root, upto_batch=batch_id)
+    return counts.filter((F.col("window_end") <= new_cut) & (old_cut.isNull() | (F.col("window_end") > old_cut)))
+
+
 def read_finished(spark: SparkSession, root: str) -> DataFrame:
-    """The finished-windows table as last written by the stream."""
-    return spark.read.parquet(f"{root}/finished")
+    """All windows the stream has finalised so far."""
+    return spark.read.parquet(f"{root}/finished").drop("batch_id")
 
 
 def late_event_count(spark: SparkSession, root: str) -> DataFrame:
