@@ -246,3 +246,10 @@ def test_bucketize_null_label(spark):
     df = spark.createDataFrame([(10,), (None,)], "age int")
     got = [r[0] for r in df.select(E.C.bucketize("age", (25,), ("Young", "Older"), null_label=None)).collect()]
     assert got == ["Young", None]
+
+
+def test_cohort_thresholds_are_parameters(team):
+    strict = E.Cohorts(high_min_projects=29, under_max_satisfaction=6.5, senior_top_k=1)
+    assert sorted(r.id for r in E.high_performers(team, strict).collect()) == [1]
+    assert sorted(r.id for r in E.underperformers(team, strict).collect()) == [2, 4]
+    assert [r.id for r in E.senior_employees(team, strict).collect()] == [3]

@@ -11,6 +11,7 @@ as stored (case and spaces significant); a NULL value is a group of its own.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,23 @@ from workforce.sources import tables
 
 ENRICHED_COLUMNS = EMPLOYEE_COLUMNS + ["full_name", "age_group", "salary_category", "is_high_performer"]
 
-# Thresholds of the performance cohorts.
-HIGH_PERFORMER_MIN_PROJECTS = 25
-HIGH_PERFORMER_MIN_SATISFACTION = 8.0
-UNDERPERFORMER_MAX_PROJECTS = 5
-UNDERPERFORMER_MAX_SATISFACTION = 4.0
-SENIOR_TOP_K = 2
-SENIOR_MIN_PROJECTS = 25
+
+
+@dataclass(frozen=True)
+class Cohorts:
+    """Thresholds of the performance cohorts (all bounds are strict)."""
+
+    high_min_projects: int = 25
+    high_min_satisfaction: float = 8.0
+    under_max_projects: int = 5
+    under_max_satisfaction: float = 4.0
+    senior_top_k: int = 2
+    senior_min_projects: int = 25
+    flag_min_projects: int = 20
+    flag_min_satisfaction: float = 7.0
+
+
+COHORTS = Cohorts()
 
 
 def department() -> Column:
@@ -56,20 +67,22 @@ def complete(df: DataFrame) -> DataFrame:
     return quality.drop_incomplete(df)
 
 
-def enrich(df: DataFrame) -> DataFrame:
+def enrich(df: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
     """Add full_name, age_group, salary_category and is_high_performer (one projection)."""
     return df.withColumns(
         {
             "full_name": C.full_name("name"),
             "age_group": C.age_group("age"),
             "salary_category": C.salary_category("salary"),
-            "is_high_performer": C.high_performer_flag(),
+            "is_high_performer": C.high_performer_flag(
+                min_projects=cohorts.flag_min_projects, min_satisfaction=cohorts.flag_min_satisfaction
+            ),
         }
     )
 
 
-def complete_enriched(df: DataFrame) -> DataFrame:
-    return enrich(complete(df))
+def complete_enriched(df: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
+    return enrich(complete(df), cohorts)
 
 
 def fingerprint() -> Column:
@@ -184,58 +197,62 @@ def employees_with_skill(employees: DataFrame, skill: str = "python") -> DataFra
 # ----------------------------------------------------------------- cohorts
 
 
-def high_performers(employees: DataFrame) -> DataFrame:
-    return complete_enriched(employees).filter(
-        (F.col("projects_completed") > HIGH_PERFORMER_MIN_PROJECTS)
-        & (F.col("satisfaction_score") > HIGH_PERFORMER_MIN_SATISFACTION)
+def high_performers(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
+    """Active complete rows above both cohort bounds; a NULL in any of the three drops the row."""
+    return complete_enriched(employees, cohorts).filter(
+        (F.col("projects_completed") > cohorts.high_min_projects)
+        & (F.col("satisfaction_score") > cohorts.high_min_satisfaction)
         & F.col("is_active")
     )
 
 
-def underperforming(df: DataFrame) -> DataFrame:
+def underperforming(df: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
+    """Rows below either bound; one true side is enough, active or not."""
     return df.filter(
-        (F.col("projects_completed") < UNDERPERFORMER_MAX_PROJECTS)
-        | (F.col("satisfaction_score") < UNDERPERFORMER_MAX_SATISFACTION)
+        (F.col("projects_completed") < cohorts.under_max_projects)
+        | (F.col("satisfaction_score") < cohorts.under_max_satisfaction)
     )
 
 
-def underperformers(employees: DataFrame) -> DataFrame:
-    return underperforming(complete_enriched(employees))
+def underperformers(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
+    return underperforming(complete_enriched(employees, cohorts), cohorts)
 
 
 def senior_order() -> list[SortKey]:
     return [SortKey(F.col("projects_completed"), descending=True), SortKey(F.col("id"))]
 
 
-def employee_with_mentor_flags(employees: DataFrame) -> DataFrame:
+def employee_with_mentor_flags(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
     """Every complete enriched row; the first two by projects (id breaks ties) flagged above 25."""
     return ranking.flag_top_k(
-        complete_enriched(employees),
+        complete_enriched(employees, cohorts),
         senior_order(),
-        SENIOR_TOP_K,
+        cohorts.senior_top_k,
         "is_senior_employee",
         identity=fingerprint(),
-        extra=F.col("projects_completed") > SENIOR_MIN_PROJECTS,
+        extra=F.col("projects_completed") > cohorts.senior_min_projects,
     ).select(*ENRICHED_COLUMNS, "is_senior_employee")
 
 
-def senior_employees(employees: DataFrame) -> DataFrame:
+def senior_employees(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
     """The flagged rows of ``employee_with_mentor_flags``, from a per-partition top-k."""
-    top = ranking.first_k(complete(employees), senior_order(), SENIOR_TOP_K, fingerprint())
-    return top.filter(F.col("projects_completed") > SENIOR_MIN_PROJECTS).select("id", "name", "projects_completed")
+    top = ranking.first_k(complete(employees), senior_order(), cohorts.senior_top_k, fingerprint())
+    return top.filter(F.col("projects_completed") > cohorts.senior_min_projects).select(
+        "id", "name", "projects_completed"
+    )
 
 
-def mentor_pairs(employees: DataFrame) -> DataFrame:
+def mentor_pairs(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
     """Each department's top contributor (above 25 projects, lowest id on ties) with its underperformers."""
     rows = complete(employees).withColumn("department", department()).filter(F.col("department").isNotNull())
     mentors = (
         rows.filter(F.col("projects_completed").isNotNull())
         .groupBy("department")
         .agg(F.max(F.struct(F.col("projects_completed").alias("p"), (-F.col("id")).alias("neg_id"))).alias("m"))
-        .filter(F.col("m.p") > SENIOR_MIN_PROJECTS)
+        .filter(F.col("m.p") > cohorts.senior_min_projects)
         .select(F.col("department").alias("mentor_department"), (-F.col("m.neg_id")).alias("mentor_id"))
     )
-    mentees = underperforming(rows).select("department", F.col("id").alias("mentee_id"))
+    mentees = underperforming(rows, cohorts).select("department", F.col("id").alias("mentee_id"))
     pairs = mentees.join(mentors, mentees["department"] == mentors["mentor_department"])
     return (
         pairs.filter(F.col("mentee_id") != F.col("mentor_id"))
