@@ -59,14 +59,16 @@ def test_update_stream_equals_batch_merge(spark, data_dir, scratch):
     writes = arrival_files(feed, f"{scratch}/src", 5)
     for w in writes[:2]:
         w()
-    SU.merge_update_stream(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=1)
+    emp = tables.employees(spark, root)
+    SU.merge_update_stream(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=1, employees=emp)
     for w in writes[2:]:
         w()
-    SU.merge_update_stream(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=1)
-    emp = tables.employees(spark, root)
+    SU.merge_update_stream(spark, f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt", max_files_per_trigger=1, employees=emp)
     streamed = oracle.rows_of_spark(SU.current_records(spark, f"{scratch}/state", emp))
+    incremental = oracle.rows_of_spark(SU.current_table(spark, f"{scratch}/state", emp))
     batch = oracle.rows_of_spark(CH.apply_employee_updates(emp, tables.employee_updates(spark, root)))
     oracle.assert_same_rows(streamed, batch)
+    oracle.assert_same_rows(incremental, batch)
 
 
 def test_finished_windows_are_final(spark, data_dir, scratch):

@@ -82,13 +82,16 @@ def apply_fold(
     start_key: str = "id",
     entity: str = "employee_id",
     fields: Sequence[str] = FIELDS,
+    keep_removed: bool = False,
 ) -> DataFrame:
     """Current records: the starting records with the folded changes applied.
 
     ``start`` has one row per ``start_key`` and the ``fields`` columns. The
     result has one row per entity present at the end: entities whose last
     change is an upsert, and starting records without changes. The join is
-    between two tables with unique keys, so no key is hot.
+    between two tables with unique keys, so no key is hot. With
+    ``keep_removed``, removed entities are kept too and a ``present`` column
+    tells them apart (for incremental tables that need deletion markers).
     """
     s = start.select(F.col(start_key).alias("_sid"), *[F.col(f).alias(f"_s_{f}") for f in fields])
     joined = s.join(folded, s["_sid"] == folded[entity], "full_outer")
@@ -104,4 +107,6 @@ def apply_fold(
         )
         out.append(value.alias(f))
     out.append(F.col("last.k.at").alias("last_change_at"))
+    if keep_removed:
+        return joined.select(*out, present.alias("present"))
     return joined.filter(present).select(*out)

@@ -2,14 +2,22 @@
 
 Each micro-batch of changes is folded (``workforce.operators.changes``) and
 the fold is written to ``folds/batch_id=<n>``; a replayed batch overwrites
-its own fold. Folds combine with ``max``, so the current records, read by
-``current_records``, equal the batch merge over the same changes whatever
-the arrival order, and a repeated delivery changes nothing.
+its own fold. Folds combine with ``max``, so the current records equal the
+batch merge over the same changes whatever the arrival order, and a repeated
+delivery changes nothing.
+
+The current employee table is kept incrementally on plain Parquet: each
+batch writes, to ``current/batch_id=<n>``, the current record (or a deletion
+marker) of only the employees that batch touched, computed from their folds.
+``current_table`` reads the snapshot overridden by each employee's latest
+entry. A batch therefore costs in proportion to the employees it touches,
+not to the whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from workforce.operators import changes as CH
@@ -34,9 +42,7 @@ def merge_update_stream(
 ) -> StreamingQuery:
     """Fold each batch of changes; with ``employees``, also rewrite the current table each batch.
 
-    The current table (``<state_root>/current``) holds every present
-    employee's snapshot columns with the merged fields, as
-    ``workforce.plans.changes.current_employee_table`` builds it.
+    The incremental current table is read with ``current_table``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -44,8 +50,8 @@ def merge_update_stream(
             f"{state_root}/folds/batch_id={batch_id}"
         )
         if employees is not None:
-            current_table(batch.sparkSession, state_root, employees).write.mode("overwrite").parquet(
-                f"{state_root}/current"
+            touched_records(batch.sparkSession, state_root, employees, batch_id).write.mode("overwrite").parquet(
+                f"{state_root}/current/batch_id={batch_id}"
             )
 
     query = (
@@ -74,8 +80,28 @@ def current_records(spark: SparkSession, state_root: str, employees: DataFrame)
     return CH.apply_fold(snapshot_start(employees), CH.merge_folds(folds))
 
 
+def touched_records(spark: SparkSession, state_root: str, employees: DataFrame, batch_id: int) -> DataFrame:
+    """Current record, or deletion marker, of each employee changed in batch ``batch_id``."""
+    folds = spark.read.parquet(f"{state_root}/folds")
+    touched = folds.filter(F.col("batch_id") == batch_id).select("employee_id")
+    mine = folds.filter(F.col("batch_id") <= batch_id).drop("batch_id").join(touched, "employee_id", "left_semi")
+    start = snapshot_start(employees).join(touched.withColumnRenamed("employee_id", "id"), "id", "left_semi")
+    return CH.apply_fold(start, CH.merge_folds(mine), keep_removed=True)
+
+
 def current_table(spark: SparkSession, state_root: str, employees: DataFrame) -> DataFrame:
-    """All snapshot columns of every present employee, merged fields written back."""
-    from workforce.plans.changes import with_snapshot_columns
+    """Current records: the snapshot, overridden by each employee's latest incremental entry.
 
-    return with_snapshot_columns(current_records(spark, state_root, employees), employees)
+    The latest entry per employee is a ``max_by`` aggregate over the batch
+    entries (at most one per batch), then deletion markers are dropped.
+    """
+    entries = spark.read.parquet(f"{state_root}/current")
+    cols = ["id", *CH.FIELDS, "last_change_at", "present"]
+    latest = entries.groupBy(F.col("id").alias("_id")).agg(
+        F.max_by(F.struct(*cols), "batch_id").alias("_r")
+    ).select("_r.*")
+    base = snapshot_start(employees).withColumns(
+        {"last_change_at": F.lit(None).cast("timestamp"), "present": F.lit(True)}
+    )
+    untouched = base.join(latest.select("id"), "id", "left_anti")
+    return untouched.unionByName(latest).filter(F.col("present")).drop("present")
