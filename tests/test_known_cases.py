@@ -253,3 +253,10 @@ def test_cohort_thresholds_are_parameters(team):
     assert sorted(r.id for r in E.high_performers(team, strict).collect()) == [1]
     assert sorted(r.id for r in E.underperformers(team, strict).collect()) == [2, 4]
     assert [r.id for r in E.senior_employees(team, strict).collect()] == [3]
+
+
+def test_strict_level_parsing_fails_on_malformed_text(spark):
+    df = spark.createDataFrame(employee_rows({1: {"metadata": {"level": "n/a"}}}), EMPLOYEE_SCHEMA)
+    assert E.flatten_metadata(df).filter("id = 1").first().level is None
+    with pytest.raises(Exception):
+        E.flatten_metadata(df, strict_level=True).collect()

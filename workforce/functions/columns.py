@@ -114,9 +114,13 @@ def fold(c: str | Column) -> Column:
     return F.lower(trim_space(c))
 
 
-def parse_int(c: str | Column) -> Column:
-    """Whole number from text after trimming; NULL for 'n/a', '3.5' and the like."""
-    return trim_space(c).try_cast("int")
+def parse_int(c: str | Column, strict: bool = False) -> Column:
+    """Whole number from text after trimming; NULL for 'n/a', '3.5' and the like.
+
+    With ``strict`` a malformed value fails the query instead (ANSI cast).
+    """
+    trimmed = trim_space(c)
+    return trimmed.cast("int") if strict else trimmed.try_cast("int")
 
 
 def map_value(map_col: str, key: str) -> Column:

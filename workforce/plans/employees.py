@@ -169,12 +169,17 @@ def flatten_address(employees: DataFrame) -> DataFrame:
     return nested.flatten_struct(employees.select("id", "name", "address"), "address")
 
 
-def flatten_metadata(df: DataFrame) -> DataFrame:
-    """Lift department, level (a whole number) and location out of the map."""
+def flatten_metadata(df: DataFrame, strict_level: bool = False) -> DataFrame:
+    """Lift department, level (a whole number) and location out of the map.
+
+    A level that is not a whole number is NULL, or fails the query with
+    ``strict_level``.
+    """
+    level = (lambda v: C.parse_int(v, strict=True)) if strict_level else C.parse_int
     return nested.flatten_map(
         df,
         "metadata",
-        {"dept": ("department", None), "level": ("level", C.parse_int), "location": ("location", None)},
+        {"dept": ("department", None), "level": ("level", level), "location": ("location", None)},
     )
 
 

@@ -270,11 +270,16 @@ def quarantine(spark: SparkSession, input_path: str, root: str, journal: Journal
     valid, bad = E.split_valid(df)
     valid_path, bad_path = f"{root}/valid_employees", f"{root}/quarantined_employees"
     with journal.stage("quarantine_invalid_employees", {"output_path": root}) as m:
-        ov, ob = Observation("valid"), Observation("quarantined")
-        write_table(valid.observe(ov, F.count(F.lit(1)).alias("n")), valid_path)
-        write_table(bad.observe(ob, F.count(F.lit(1)).alias("n")), bad_path)
-        m["valid_count"] = ov.get["n"]
-        m["quarantined_count"] = ob.get["n"]
+        from concurrent.futures import ThreadPoolExecutor
+
+        from pyspark.util import inheritable_thread_target
+
+        write = inheritable_thread_target(spark)(lambda df, name, path: _write_observed(df, name, path, "parquet"))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            good = pool.submit(write, valid, "valid", valid_path)
+            broken = pool.submit(write, bad, "quarantined", bad_path)
+            m["valid_count"] = good.result()["valid"]
+            m["quarantined_count"] = broken.result()["quarantined"]
     journal.write(spark, f"{root}/{JOURNAL_NAME}")
     return valid_path, bad_path
 
