@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from workforce.functions import columns as C
 from workforce.schema import LOGIN_SCHEMA
 
-ARRIVAL_DISORDER = "10 minutes"
+# How far out of arrival order files may be; the de-duplication state covers this span.
+ARRIVAL_DISORDER = "1 hour"
 ON_TIME_MICROS = 2 * C.MICROS_PER_HOUR
 WINDOW_MICROS = C.MICROS_PER_HOUR
 
@@ -31,9 +32,13 @@ def read_login_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def distinct_events(stream: DataFrame) -> DataFrame:
-    """One row per ``login_id`` (see the module docstring)."""
-    return stream.withWatermark("received_at", ARRIVAL_DISORDER).dropDuplicatesWithinWatermark(["login_id"])
+def distinct_events(stream: DataFrame, disorder: str = ARRIVAL_DISORDER) -> DataFrame:
+    """One row per ``login_id`` (see the module docstring).
+
+    ``disorder`` bounds how much earlier (by ``received_at``) a row may arrive
+    than rows already seen; the de-duplication state spans that interval.
+    """
+    return stream.withWatermark("received_at", disorder).dropDuplicatesWithinWatermark(["login_id"])
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -44,7 +49,12 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 
 def ingest_logins(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    disorder: str = ARRIVAL_DISORDER,
 ) -> StreamingQuery:
     """Append every new distinct event, all seven columns unchanged, to the Parquet table ``table``.
 
@@ -52,7 +62,7 @@ def ingest_logins(
     The file sink commits each batch atomically with the checkpoint, so
     restarts write no event twice.
     """
-    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger))
+    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger), disorder)
     query = (
         events.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -73,6 +83,7 @@ def count_windows(
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    disorder: str = ARRIVAL_DISORDER,
 ) -> StreamingQuery:
     """Hourly attempts and successes by event time, dropping events more than two hours late.
 
@@ -84,7 +95,7 @@ def count_windows(
     (``late_event_count``). Each batch also appends the windows that became
     final with it to ``<root>/finished`` (see ``newly_finished``).
     """
-    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger))
+    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger), disorder)
     lateness = F.unix_micros("received_at") - F.unix_micros("login_at")
     start = C.truncate_micros("login_at", WINDOW_MICROS)
 
