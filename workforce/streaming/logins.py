@@ -25,6 +25,15 @@ ON_TIME_MICROS = 2 * C.MICROS_PER_HOUR
 WINDOW_MICROS = C.MICROS_PER_HOUR
 
 
+_UNIT_MICROS = {"second": C.MICROS_PER_SECOND, "minute": C.MICROS_PER_MINUTE, "hour": C.MICROS_PER_HOUR, "day": C.MICROS_PER_DAY}
+
+
+def interval_micros(text: str) -> int:
+    """Microseconds of an interval written like '10 minutes' or '1 hour'."""
+    amount, unit = text.split()
+    return int(amount) * _UNIT_MICROS[unit.lower().rstrip("s")]
+
+
 def read_login_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LOGIN_SCHEMA)
     if max_files_per_trigger:
@@ -105,7 +114,7 @@ def count_windows(
             F.count_if(F.col("success")).alias("successes"),
             F.max("received_at").alias("last_arrival"),
         ).write.mode("overwrite").parquet(f"{root}/partials/batch_id={batch_id}")
-        newly_finished(batch.sparkSession, root, batch_id).write.mode("overwrite").parquet(
+        newly_finished(batch.sparkSession, root, batch_id, disorder).write.mode("overwrite").parquet(
             f"{root}/finished/batch_id={batch_id}"
         )
 
@@ -130,22 +139,24 @@ def hourly_counts(spark: SparkSession, root: str, upto_batch: int | None = None)
     ).select("window_start", "window_end", "attempts", "successes")
 
 
-def finished_windows(spark: SparkSession, root: str) -> DataFrame:
+def finished_windows(spark: SparkSession, root: str, disorder: str = ARRIVAL_DISORDER) -> DataFrame:
     """Windows no on-time event can still reach.
 
-    Events arrive in ``received_at`` order and count only when at most two
-    hours late, so once an event has arrived at time ``t`` every later counted
-    event has ``login_at >= t - 2h``: windows ending by then are final.
+    Events arrive in ``received_at`` order (up to ``disorder``) and count only
+    when at most two hours late, so once an event has arrived at time ``t``
+    every later counted event has ``login_at >= t - disorder - 2h``: windows
+    ending by then are final.
     """
     horizon = spark.read.parquet(f"{root}/partials").select(F.max("last_arrival")).scalar()
-    cutoff = F.timestamp_micros(F.unix_micros(horizon) - F.lit(ON_TIME_MICROS))
+    cutoff = F.timestamp_micros(F.unix_micros(horizon) - F.lit(ON_TIME_MICROS + interval_micros(disorder)))
     return hourly_counts(spark, root).filter(F.col("window_end") <= cutoff)
 
 
-def newly_finished(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+def newly_finished(spark: SparkSession, root: str, batch_id: int, disorder: str = ARRIVAL_DISORDER) -> DataFrame:
     """Windows that became final with batch ``batch_id``.
 
-    A window is final once its end is two hours before the latest arrival;
+    A window is final once its end is two hours (plus the allowed arrival
+    disorder) before the latest arrival;
     the windows whose end lies between the horizon before this batch and the
     horizon after it are final now and were not before, so every window is
     appended exactly once.
@@ -153,7 +164,7 @@ def newly_finished(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     partials = spark.read.parquet(f"{root}/partials")
     before = partials.filter(F.col("batch_id") < batch_id).select(F.max("last_arrival")).scalar()
     after = partials.filter(F.col("batch_id") <= batch_id).select(F.max("last_arrival")).scalar()
-    shift = F.lit(ON_TIME_MICROS)
+    shift = F.lit(ON_TIME_MICROS + interval_micros(disorder))
     old_cut = F.timestamp_micros(F.unix_micros(before) - shift)
     new_cut = F.timestamp_micros(F.unix_micros(after) - shift)
     counts = hourly_counts(spark, root, upto_batch=batch_id)
