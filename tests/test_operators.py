@@ -88,3 +88,17 @@ def test_group_standing_extreme_values(spark):
     )
     got = {r.id: r.rank_in_group for r in group_standing(df, "g", "value").collect()}
     assert got == {5: 1, 1: 2, 2: 3, 3: 4, 4: 1}
+
+
+def test_running_mixes_directions_in_one_pass(events):
+    order = [F.col("t").asc(), F.col("id").asc()]
+    bucket = F.floor(F.col("t") / 13).cast("long")
+    got = running(events, ["k"], order, bucket,
+                  {"before": ("max", F.col("v"), "preceding", False), "after": ("min", F.col("v"), "following", False)})
+    w = Window.partitionBy("k").orderBy(*order)
+    want = events.select(
+        "id",
+        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min("v").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+    )
+    assert sorted(map(tuple, got.select("id", "before", "after").collect())) == sorted(map(tuple, want.collect()))

@@ -35,7 +35,7 @@ def running(
     by: Sequence[str],
     order: Sequence[Column],
     bucket: Column,
-    values: Mapping[str, tuple[str, Column]],
+    values: Mapping[str, tuple],
     direction: str = "preceding",
     inclusive: bool = True,
 ) -> DataFrame:
@@ -43,45 +43,58 @@ def running(
 
     ``direction='preceding'`` aggregates the rows before the current one in
     ``order`` within its ``by`` key (``'following'``: the rows after it);
-    ``inclusive`` also counts the current row. ``bucket`` must be
-    non-decreasing along ``order`` and the ``by`` columns non-NULL.
-    NULL expression values are ignored, as in the plain aggregate.
+    ``inclusive`` also counts the current row. An entry may override both as
+    ``(agg, expression, direction, inclusive)``, so values looking backward
+    and forward share one pass. ``bucket`` must be non-decreasing along
+    ``order`` and the ``by`` columns non-NULL. NULL expression values are
+    ignored, as in the plain aggregate.
     """
-    if direction not in ("preceding", "following"):
-        raise ValueError("direction must be 'preceding' or 'following'")
+    specs = {}
+    for name, spec in values.items():
+        agg, expr, *rest = spec
+        d = rest[0] if rest else direction
+        inc = rest[1] if len(rest) > 1 else inclusive
+        if d not in ("preceding", "following"):
+            raise ValueError("direction must be 'preceding' or 'following'")
+        specs[name] = (agg, expr, d, inc)
     by = list(by)
-    names = list(values)
+    names = list(specs)
     keyed = (
         df.withColumn("_bucket", bucket)
-        .withColumns({f"_v_{n}": expr for n, (_, expr) in values.items()})
+        .withColumns({f"_v_{n}": expr for n, (_, expr, _, _) in specs.items()})
         .repartition(*by, "_bucket")
     )
 
-    per_bucket = keyed.groupBy(*by, "_bucket").agg(*[_AGGS[values[n][0]](f"_v_{n}").alias(f"_b_{n}") for n in names])
-    if direction == "preceding":
-        others = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    else:
-        others = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    per_bucket = keyed.groupBy(*by, "_bucket").agg(*[_AGGS[specs[n][0]](f"_v_{n}").alias(f"_b_{n}") for n in names])
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
     carry = per_bucket.select(
         *[F.col(c).alias(f"_k_{c}") for c in by],
         F.col("_bucket").alias("_k_bucket"),
-        *[_AGGS[values[n][0]](f"_b_{n}").over(others).alias(f"_c_{n}") for n in names],
+        *[
+            _AGGS[specs[n][0]](f"_b_{n}").over(earlier if specs[n][2] == "preceding" else later).alias(f"_c_{n}")
+            for n in names
+        ],
     )
 
     w = Window.partitionBy(*by, "_bucket").orderBy(*order)
-    if direction == "preceding":
-        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    else:
-        w = w.rowsBetween(Window.currentRow if inclusive else 1, Window.unboundedFollowing)
+
+    def frame(d: str, inc: bool):
+        if d == "preceding":
+            return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inc else -1)
+        return w.rowsBetween(Window.currentRow if inc else 1, Window.unboundedFollowing)
+
     inside = keyed.select(
-        *df.columns, "_bucket", *[_AGGS[values[n][0]](f"_v_{n}").over(w).alias(f"_i_{n}") for n in names]
+        *df.columns,
+        "_bucket",
+        *[_AGGS[agg](f"_v_{n}").over(frame(d, inc)).alias(f"_i_{n}") for n, (agg, _, d, inc) in specs.items()],
     )
 
     cond = [inside[c] == carry[f"_k_{c}"] for c in by] + [inside["_bucket"] == carry["_k_bucket"]]
     joined = inside.join(carry, cond, "left")
     out = []
     for n in names:
-        agg = values[n][0]
+        agg = specs[n][0]
         a, b = F.col(f"_i_{n}"), F.col(f"_c_{n}")
         if agg == "sum":
             value = F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))

@@ -96,10 +96,10 @@ def department_transfers(updates: DataFrame) -> DataFrame:
 def employee_history_scd2(updates: DataFrame) -> DataFrame:
     """Versions with validity intervals: one per upsert, closed by the next change.
 
-    Three ``running`` scans per employee (bucketed by day): the last delete
-    before each change, the last given value of each field, and the next
-    change time. A field carries over from the open version unless a delete
-    came after its last given value.
+    One ``running`` scan per employee (bucketed by day) gives, for every
+    change, the last delete up to it, the last given value of each field up
+    to it, and the time of the next change. A field carries over from the
+    open version unless a delete came after its last given value.
     """
     changes = CH.valid_changes(updates).select("employee_id", "update_id", "changed_at", "op", *CH.FIELDS)
     key = CH.change_key()
@@ -107,10 +107,8 @@ def employee_history_scd2(updates: DataFrame) -> DataFrame:
     values = {"_last_delete": ("max", F.when(F.col("op") == F.lit(CH.DELETE), key))}
     for f in CH.FIELDS:
         values[f"_last_{f}"] = ("max", F.when(is_upsert & F.col(f).isNotNull(), F.struct(key.alias("k"), F.col(f).alias("v"))))
+    values["valid_to"] = ("min", F.col("changed_at"), "following", False)
     scanned = running(changes, ["employee_id"], _order(), _bucket(), values, "preceding", inclusive=True)
-    scanned = running(
-        scanned, ["employee_id"], _order(), _bucket(), {"valid_to": ("min", F.col("changed_at"))}, "following", inclusive=False
-    )
     versions = scanned.filter(is_upsert)
     out = [
         "employee_id",
