@@ -8,7 +8,10 @@ becomes a handful of pre-aggregated rows instead of a hot join key.
 
 "Each login_id once": repeated deliveries are identical rows, so one copy
 per ``login_id`` is kept (``dropDuplicates``, which also aggregates
-partially before its shuffle).
+partially before its shuffle). On a table that already holds one row per
+event, such as the one ``workforce.streaming.logins.ingest_logins`` writes,
+pass ``deduplicated=True`` to skip that shuffle: it is the largest one of
+most reports.
 """
 
 from __future__ import annotations
@@ -35,12 +38,12 @@ LATE_AFTER_MICROS = C.MICROS_PER_HOUR
 LOCAL_HOUR_BUCKET_MICROS = 15 * C.MICROS_PER_MINUTE
 
 
-def distinct_logins(logins: DataFrame) -> DataFrame:
-    return once_per_key(logins, ["login_id"])
+def distinct_logins(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return logins if deduplicated else once_per_key(logins, ["login_id"])
 
 
-def successful(logins: DataFrame) -> DataFrame:
-    return distinct_logins(logins).filter(F.col("success"))
+def successful(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    return distinct_logins(logins, deduplicated).filter(F.col("success"))
 
 
 def instant(ts: _dt.datetime) -> Column:
@@ -51,9 +54,9 @@ def instant(ts: _dt.datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def per_employee(logins: DataFrame) -> DataFrame:
+def per_employee(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Successful events per employee: count, first and last ``login_at``."""
-    return successful(logins).groupBy("employee_id").agg(
+    return successful(logins, deduplicated).groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("logins"),
         F.min("login_at").alias("first_login_at"),
         F.max("login_at").alias("last_login_at"),
@@ -63,8 +66,8 @@ def per_employee(logins: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- log only
 
 
-def login_patterns_from_events(logins: DataFrame) -> DataFrame:
-    events = distinct_logins(logins)
+def login_patterns_from_events(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    events = distinct_logins(logins, deduplicated)
     return events.groupBy(C.utc_hour("login_at").alias("login_hour")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("success")).alias("successes"),
@@ -73,8 +76,8 @@ def login_patterns_from_events(logins: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_employees(logins: DataFrame) -> DataFrame:
-    events = distinct_logins(logins)
+def daily_active_employees(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    events = distinct_logins(logins, deduplicated)
     return events.groupBy(C.utc_date("login_at").alias("day")).agg(
         F.count_distinct(F.when(F.col("success"), F.col("employee_id"))).alias("active_employees"),
         F.count_if(F.col("success")).alias("successful_logins"),
@@ -96,9 +99,9 @@ def approx_daily_active_employees(logins: DataFrame, rsd: float = 0.01) -> DataF
     )
 
 
-def login_channel_mix(logins: DataFrame) -> DataFrame:
+def login_channel_mix(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
     channel = F.coalesce(C.fold("channel"), F.lit("unknown"))
-    stats = distinct_logins(logins).groupBy(channel.alias("channel")).agg(
+    stats = distinct_logins(logins, deduplicated).groupBy(channel.alias("channel")).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("success")).alias("successes"),
         F.count_distinct("employee_id").alias("distinct_employees"),
@@ -126,13 +129,13 @@ def login_delivery_quality(logins: DataFrame) -> DataFrame:
     )
 
 
-def login_volume_outliers(logins: DataFrame, sigmas: float = 3.0) -> DataFrame:
+def login_volume_outliers(logins: DataFrame, sigmas: float = 3.0, deduplicated: bool = False) -> DataFrame:
     """Employees whose successful login count exceeds mean + ``sigmas`` * population sd.
 
     The mean and standard deviation are scalar subqueries over the
     per-employee counts, not a join.
     """
-    counts = successful(logins).groupBy("employee_id").agg(F.count(F.lit(1)).alias("logins"))
+    counts = successful(logins, deduplicated).groupBy("employee_id").agg(F.count(F.lit(1)).alias("logins"))
     stats = counts.select(F.struct(F.avg("logins").alias("m"), F.stddev_pop("logins").alias("sd"))).scalar()
     mean, sd = stats.getField("m"), stats.getField("sd")
     return counts.filter(F.col("logins") > mean + F.lit(sigmas) * sd).select(
@@ -140,7 +143,7 @@ def login_volume_outliers(logins: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
+def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS, deduplicated: bool = False) -> DataFrame:
     """Sessions of successful logins separated by more than ``gap_micros`` of inactivity.
 
     Time is cut into buckets exactly ``gap_micros`` wide. Two consecutive
@@ -155,7 +158,7 @@ def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
     end and size. The bucket table of an employee holds at most one row per
     gap-wide slot of time, however many events it has.
     """
-    events = successful(logins)
+    events = successful(logins, deduplicated)
     buckets = events.groupBy("employee_id", time_bucket("login_at", gap_micros).alias("_b")).agg(
         F.min("login_at").alias("_first"), F.max("login_at").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
@@ -174,15 +177,14 @@ def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> D
 
 
 def failed_login_bursts(
-    logins: DataFrame, window_micros: int = BURST_WINDOW_MICROS, min_failures: int = BURST_MIN_FAILURES
-) -> DataFrame:
+    logins: DataFrame, window_micros: int = BURST_WINDOW_MICROS, min_failures: int = BURST_MIN_FAILURES, deduplicated: bool = False) -> DataFrame:
     """Failed events with at least ``min_failures`` failures of the employee in the window ending at them.
 
     Events are bucketed by window length; each event is also copied into the
     next bucket as context, so every window [t - w, t] lies inside one
     (employee, bucket) partition. A hot account is thereby split by time.
     """
-    failures = distinct_logins(logins).filter(~F.col("success")).select("login_id", "employee_id", "login_at")
+    failures = distinct_logins(logins, deduplicated).filter(~F.col("success")).select("login_id", "employee_id", "login_at")
     micros = F.unix_micros("login_at")
     bucket = time_bucket("login_at", window_micros)
     placed = failures.select(
@@ -196,10 +198,10 @@ def failed_login_bursts(
     )
 
 
-def login_failure_rate_by_channel_hour(logins: DataFrame) -> DataFrame:
+def login_failure_rate_by_channel_hour(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Attempts, failures and failure share per normalised channel and UTC hour (each event once)."""
     channel = F.coalesce(C.fold("channel"), F.lit("unknown"))
-    stats = distinct_logins(logins).groupBy(channel.alias("channel"), C.utc_hour("login_at").alias("login_hour")).agg(
+    stats = distinct_logins(logins, deduplicated).groupBy(channel.alias("channel"), C.utc_hour("login_at").alias("login_hour")).agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("success")).alias("failures")
     )
     return stats.withColumn("failure_rate", F.col("failures") / F.col("attempts"))
@@ -208,14 +210,14 @@ def login_failure_rate_by_channel_hour(logins: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- log joined to the snapshot
 
 
-def department_login_activity(logins: DataFrame, employees: DataFrame) -> DataFrame:
+def department_login_activity(logins: DataFrame, employees: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Successful logins and distinct employees per department and month.
 
     The log is first reduced to one row per (employee, month); only that is
     joined to the one-row-per-id snapshot, so the kiosk account's volume
     never reaches the join.
     """
-    monthly = successful(logins).groupBy("employee_id", C.month_start(C.utc_date("login_at")).alias("month")).agg(
+    monthly = successful(logins, deduplicated).groupBy("employee_id", C.month_start(C.utc_date("login_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("_logins")
     )
     people = E.dedupe(employees).select(F.col("id").alias("_id"), E.department().alias("department"))
@@ -225,15 +227,21 @@ def department_login_activity(logins: DataFrame, employees: DataFrame) -> DataFr
     )
 
 
-def logins_by_inactive_employees(logins: DataFrame, employees: DataFrame) -> DataFrame:
+def logins_by_inactive_employees(logins: DataFrame, employees: DataFrame, deduplicated: bool = False) -> DataFrame:
     inactive = E.dedupe(employees).filter(F.col("is_active") == F.lit(False)).select(F.col("id").alias("employee_id"), "name")
-    return per_employee(logins).join(inactive, "employee_id").select("employee_id", "name", "logins", "last_login_at")
+    return per_employee(logins, deduplicated).join(inactive, "employee_id").select("employee_id", "name", "logins", "last_login_at")
 
 
-def dormant_accounts(logins: DataFrame, employees: DataFrame, as_of: _dt.datetime = _dt.datetime(2025, 1, 1, tzinfo=UTC), days: int = 90) -> DataFrame:
+def dormant_accounts(
+    logins: DataFrame,
+    employees: DataFrame,
+    as_of: _dt.datetime = _dt.datetime(2025, 1, 1, tzinfo=UTC),
+    days: int = 90,
+    deduplicated: bool = False,
+) -> DataFrame:
     end = instant(as_of)
     start = instant(as_of - _dt.timedelta(days=days))
-    before = successful(logins).filter(F.col("login_at") < end)
+    before = successful(logins, deduplicated).filter(F.col("login_at") < end)
     recent = before.groupBy("employee_id").agg(
         F.max("login_at").alias("last_login_at"),
         F.count_if(F.col("login_at") >= start).alias("_recent"),
@@ -243,24 +251,24 @@ def dormant_accounts(logins: DataFrame, employees: DataFrame, as_of: _dt.datetim
     return joined.filter(F.coalesce(F.col("_recent"), F.lit(0)) == 0).select("id", "name", "last_login_at")
 
 
-def last_login_from_events(logins: DataFrame, employees: DataFrame) -> DataFrame:
+def last_login_from_events(logins: DataFrame, employees: DataFrame, deduplicated: bool = False) -> DataFrame:
     snapshot = employees.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).agg(
         F.max("last_login").alias("snapshot_last_login")
     )
-    events = per_employee(logins)
+    events = per_employee(logins, deduplicated)
     joined = events.join(snapshot, events["employee_id"] == snapshot["_id"], "left")
     return joined.select(
         "employee_id", "first_login_at", "last_login_at", F.col("logins").alias("successful_logins"), "snapshot_last_login"
     )
 
 
-def local_login_hours(logins: DataFrame, employees: DataFrame, locations: DataFrame) -> DataFrame:
+def local_login_hours(logins: DataFrame, employees: DataFrame, locations: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Successful logins per office and local hour, daylight saving included.
 
     Events are counted per (employee, 15-minute UTC bucket) before the joins;
     the bucket's local hour is that of all its events.
     """
-    buckets = successful(logins).groupBy(
+    buckets = successful(logins, deduplicated).groupBy(
         "employee_id", C.truncate_micros("login_at", LOCAL_HOUR_BUCKET_MICROS).alias("_slot")
     ).agg(F.count(F.lit(1)).alias("_n"))
     people = E.dedupe(employees).select(F.col("id").alias("_id"), E.location().alias("location"))
