@@ -30,12 +30,7 @@ def test_matches_reference_sql_sf0001(spark, data_dir, name):
     oracle.assert_same_rows(got, want)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["department_aggregations", "salary_rankings", "employee_with_mentor_flags", "login_sessions",
-     "failed_login_bursts", "employee_history_scd2", "skill_cooccurrence", "local_login_hours",
-     "top_earners_per_department", "update_feed_validation", "mentor_pairs"],
-)
+@pytest.mark.parametrize("name", [n for n in available() if n not in TIE_DEPENDENT])
 def test_matches_reference_sql_irregular_rows(spark, data_dir, name):
     if not (data_dir / "odd").exists():
         pytest.skip("no irregular copy of the tables")
