@@ -43,6 +43,7 @@ def snapshot_start(employees: DataFrame) -> DataFrame:
 
 
 def apply_employee_updates(employees: DataFrame, updates: DataFrame) -> DataFrame:
+    """Current record of every employee present after replaying the feed over the snapshot."""
     folded = CH.fold_changes(CH.valid_changes(updates))
     return CH.apply_fold(snapshot_start(employees), folded)
 
@@ -81,6 +82,7 @@ def salary_changes(updates: DataFrame) -> DataFrame:
 
 
 def department_transfers(updates: DataFrame) -> DataFrame:
+    """Counts of moves between consecutive department values per employee."""
     rows = CH.valid_changes(updates).filter((F.col("op") == CH.UPSERT) & F.col("department").isNotNull())
     rows = rows.select("employee_id", "update_id", "changed_at", "department")
     key_value = F.struct(F.col("changed_at"), F.col("update_id"), F.col("department"))
@@ -151,6 +153,7 @@ def feed_check(updates: DataFrame) -> DataFrame:
 
 
 def update_feed_validation(updates: DataFrame) -> DataFrame:
+    """Changes breaking a feed rule: update_id, employee_id, sorted reasons and deliveries."""
     checked = feed_check(updates)
     return checked.filter(F.size("reasons") > 0).select("update_id", "employee_id", "reasons", "deliveries")
 

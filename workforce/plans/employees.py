@@ -64,6 +64,7 @@ def location() -> Column:
 
 
 def complete(df: DataFrame) -> DataFrame:
+    """Rows with id, name, age and salary present and a salary that is not NaN."""
     return quality.drop_incomplete(df)
 
 
@@ -82,10 +83,12 @@ def enrich(df: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
 
 
 def complete_enriched(df: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
+    """Complete rows with the four enrichment columns."""
     return enrich(complete(df), cohorts)
 
 
 def fingerprint() -> Column:
+    """Hash of all fourteen columns, equal for identical rows; the final tie-break."""
     return C.row_fingerprint(EMPLOYEE_COLUMNS)
 
 
@@ -119,18 +122,22 @@ def _dept_measures() -> list[Column]:
 
 
 def null_profile(employees: DataFrame) -> DataFrame:
+    """One row: ``rows`` and the NULL fraction of id, name, age and salary."""
     return quality.null_profile(employees)
 
 
 def quality_report(employees: DataFrame) -> DataFrame:
+    """One row: original, cleaned (complete) and removed row counts."""
     return quality.quality_report(employees)
 
 
 def validate_rules(employees: DataFrame) -> DataFrame:
+    """Violations of the default age and salary range rules, one row per rule."""
     return quality.validate(employees, quality.employee_rules())
 
 
 def quarantine_rules() -> dict[str, Column]:
+    """The rules a valid snapshot row must meet: id and name present, age and salary in range."""
     return {**quality.identity_rules(), **quality.employee_rules()}
 
 
@@ -140,6 +147,7 @@ def split_valid(employees: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
+    """Ids delivered more than once, with their row count and number of distinct versions."""
     return duplicate_keys(employees, "id", C.row_identity(EMPLOYEE_COLUMNS))
 
 
@@ -147,14 +155,17 @@ def duplicate_employee_ids(employees: DataFrame) -> DataFrame:
 
 
 def enrich_employees(employees: DataFrame) -> DataFrame:
+    """Every row with full_name, age_group, salary_category and is_high_performer."""
     return enrich(employees)
 
 
 def explode_skills(employees: DataFrame) -> DataFrame:
+    """One row per skill element: id, 0-based position and the skill as stored."""
     return nested.explode_positions(employees, "skills", ["id"], "skill")
 
 
 def time_parts(employees: DataFrame) -> DataFrame:
+    """Join year, month and day; UTC hour and weekday of the last login."""
     return employees.select(
         "id",
         F.year("join_date").alias("join_year"),
@@ -166,6 +177,7 @@ def time_parts(employees: DataFrame) -> DataFrame:
 
 
 def flatten_address(employees: DataFrame) -> DataFrame:
+    """id, name and the three address fields as plain columns."""
     return nested.flatten_struct(employees.select("id", "name", "address"), "address")
 
 
@@ -184,6 +196,7 @@ def flatten_metadata(df: DataFrame, strict_level: bool = False) -> DataFrame:
 
 
 def flattened_employee_data(employees: DataFrame) -> DataFrame:
+    """Complete enriched rows with department, level and location lifted out of the map."""
     return flatten_metadata(complete_enriched(employees))
 
 
@@ -220,10 +233,12 @@ def underperforming(df: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
 
 
 def underperformers(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
+    """Complete enriched rows below either cohort bound."""
     return underperforming(complete_enriched(employees, cohorts), cohorts)
 
 
 def senior_order() -> list[SortKey]:
+    """Projects descending (NULL last), then id ascending."""
     return [SortKey(F.col("projects_completed"), descending=True), SortKey(F.col("id"))]
 
 
@@ -270,6 +285,7 @@ def mentor_pairs(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
 
 
 def department_aggregations(employees: DataFrame) -> DataFrame:
+    """Head count and salary, project and satisfaction statistics per department, NULL first."""
     return (
         complete(employees)
         .groupBy(department().alias("department"))
@@ -288,6 +304,7 @@ def department_stats_flat(flattened: DataFrame) -> DataFrame:
 
 
 def skill_statistics(employees: DataFrame) -> DataFrame:
+    """Per skill occurrence: count, mean salary and the sorted departments using it."""
     occurrences = complete(employees).select(
         "salary", department().alias("department"), F.explode("skills").alias("skill")
     )
@@ -303,6 +320,7 @@ def skill_statistics(employees: DataFrame) -> DataFrame:
 
 
 def hiring_trends(employees: DataFrame) -> DataFrame:
+    """Hires and their mean salary per year and month of joining."""
     return (
         complete(employees)
         .groupBy(F.year("join_date").alias("join_year"), F.month("join_date").alias("join_month"))
@@ -312,6 +330,7 @@ def hiring_trends(employees: DataFrame) -> DataFrame:
 
 
 def login_patterns(employees: DataFrame) -> DataFrame:
+    """Rows and mean satisfaction per UTC hour of the last login."""
     return (
         complete(employees)
         .groupBy(C.utc_hour("last_login").alias("login_hour"))
@@ -324,6 +343,7 @@ def login_patterns(employees: DataFrame) -> DataFrame:
 
 
 def login_weekday_hour_matrix(employees: DataFrame) -> DataFrame:
+    """Rows and mean satisfaction per UTC weekday and hour of the last login."""
     rows = complete(employees).filter(F.col("last_login").isNotNull())
     return rows.groupBy(
         C.weekday_name(C.utc_date("last_login")).alias("login_day_of_week"),
@@ -332,6 +352,7 @@ def login_weekday_hour_matrix(employees: DataFrame) -> DataFrame:
 
 
 def salary_rankings(employees: DataFrame) -> DataFrame:
+    """Each complete row with its salary rank, percentile, department mean and distance from it."""
     rows = complete(employees).select("id", "name", department().alias("department"), "salary")
     ranked = ranking.group_standing(
         rows,
@@ -348,6 +369,7 @@ def salary_rankings(employees: DataFrame) -> DataFrame:
 
 
 def workforce_rollup(employees: DataFrame) -> DataFrame:
+    """Head count and mean salary by department, age group and salary category, with subtotals."""
     rows = complete_enriched(employees).withColumn("department", department())
     return rows.rollup("department", "age_group", "salary_category").agg(
         (F.grouping("department") + F.grouping("age_group") + F.grouping("salary_category"))
@@ -368,6 +390,7 @@ def _occurrences(employees: DataFrame) -> DataFrame:
 
 
 def skill_cooccurrence(employees: DataFrame) -> DataFrame:
+    """Rows listing each pair of distinct skills together (skill_a < skill_b)."""
     pairs = complete(employees).select(
         F.explode(nested.unordered_pairs(nested.distinct_non_null("skills"))).alias("p")
     )
@@ -381,6 +404,7 @@ def _skill_counts(employees: DataFrame) -> DataFrame:
 
 
 def skill_share_by_department(employees: DataFrame) -> DataFrame:
+    """Each skill's occurrences per department and its share of the department's occurrences."""
     counts = _skill_counts(employees)
     totals = counts.groupBy(F.col("department").alias("_d")).agg(F.sum("occurrences").alias("_total"))
     joined = counts.join(totals, counts["department"].eqNullSafe(totals["_d"]))
@@ -390,6 +414,7 @@ def skill_share_by_department(employees: DataFrame) -> DataFrame:
 
 
 def top_skills_per_department(employees: DataFrame, n: int = 3) -> DataFrame:
+    """The three most listed skills per department (ties by skill)."""
     ranked = ranking.top_n_per_group(
         _skill_counts(employees),
         ["department"],
@@ -425,6 +450,7 @@ def lower_median(c: str) -> Column:
 
 
 def level_salary_stats(flattened: DataFrame) -> DataFrame:
+    """Salary count, mean, minimum, lower median and maximum per parsed level."""
     return flattened.groupBy("level").agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.avg("salary").alias("avg_salary"),
@@ -435,6 +461,7 @@ def level_salary_stats(flattened: DataFrame) -> DataFrame:
 
 
 def salary_vs_level_median(flattened: DataFrame) -> DataFrame:
+    """Salary against the lower median of its (department, level) peer group."""
     rows = flattened.filter(F.col("dept").isNotNull() & F.col("level").isNotNull()).select(
         "id", "dept", "level", "salary"
     )
@@ -473,6 +500,7 @@ def salary_band_outliers(flattened: DataFrame, fence: float = 1.5) -> DataFrame:
 
 
 def location_stats(employees: DataFrame, locations: DataFrame, broadcast_limit: int = 100_000) -> DataFrame:
+    """Head count, mean salary and satisfaction per office, with its city and country."""
     stats = (
         complete(employees)
         .groupBy(location().alias("location"))
@@ -488,6 +516,7 @@ def location_stats(employees: DataFrame, locations: DataFrame, broadcast_limit:
 
 
 def rating_satisfaction_correlation(employees: DataFrame) -> DataFrame:
+    """Pearson correlation of rating and satisfaction per department (NULL when undefined)."""
     rows = complete(employees).filter(F.col("rating").isNotNull() & F.col("satisfaction_score").isNotNull())
     x = F.col("rating").cast("double")
     y = F.col("satisfaction_score").cast("double")
@@ -502,6 +531,7 @@ def rating_satisfaction_correlation(employees: DataFrame) -> DataFrame:
 
 
 def skill_salary_premium(employees: DataFrame) -> DataFrame:
+    """Mean salary of rows listing each skill against all other complete rows."""
     rows = complete(employees)
     totals = rows.select(
         F.struct(F.count(F.lit(1)).alias("n"), F.sum(F.col("salary").cast("double")).alias("s"))
@@ -527,6 +557,7 @@ def skill_salary_premium(employees: DataFrame) -> DataFrame:
 
 
 def headcount_trend(employees: DataFrame) -> DataFrame:
+    """Hires per department and month with the running total."""
     from pyspark.sql import Window
 
     hires = (
@@ -540,6 +571,7 @@ def headcount_trend(employees: DataFrame) -> DataFrame:
 
 
 def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 25th, 50th, 75th and 90th salary percentiles per department."""
     q = F.percentile_approx("salary", [0.25, 0.5, 0.75, 0.9], accuracy)
     stats = complete(employees).groupBy(department().alias("department")).agg(
         F.count(F.lit(1)).alias("employee_count"), q.alias("_q")
@@ -552,6 +584,7 @@ def approx_salary_quantiles(employees: DataFrame, accuracy: int = 10_000) -> Dat
 
 
 def compensation_by_department(employees: DataFrame) -> DataFrame:
+    """Salary and bonus totals, mean total pay and bonus coverage per department."""
     bonus = F.when(F.col("bonus").isNull() | F.isnan("bonus"), F.lit(0.0)).otherwise(F.col("bonus").cast("double"))
     salary = F.col("salary").cast("double")
     return complete(employees).groupBy(department().alias("department")).agg(
@@ -564,6 +597,7 @@ def compensation_by_department(employees: DataFrame) -> DataFrame:
 
 
 def active_ratio_by_department(employees: DataFrame) -> DataFrame:
+    """Active, inactive and unknown counts per department and the active share."""
     active = F.count_if(F.col("is_active"))
     inactive = F.count_if(~F.col("is_active"))
     stats = complete(employees).groupBy(department().alias("department")).agg(
@@ -588,6 +622,7 @@ def whole_years(start: Column, end: Column) -> Column:
 
 
 def tenure_distribution(employees: DataFrame, as_of: _dt.date = _dt.date(2025, 1, 1)) -> DataFrame:
+    """Head count and mean salary per tenure band at ``as_of``."""
     end = F.lit(as_of)
     years = whole_years(F.col("join_date"), end)
     band = F.when(F.col("join_date").isNull() | (F.col("join_date") > end), F.lit("unknown"))
@@ -766,6 +801,7 @@ def tenure_distribution_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_employees(employees: DataFrame) -> DataFrame:
+    """One current row per non-NULL id (see ``dedupe``)."""
     return dedupe(employees)
 
 

@@ -39,10 +39,12 @@ LOCAL_HOUR_BUCKET_MICROS = 15 * C.MICROS_PER_MINUTE
 
 
 def distinct_logins(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """One row per login_id (skipped when the table is already distinct)."""
     return logins if deduplicated else once_per_key(logins, ["login_id"])
 
 
 def successful(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Distinct successful events."""
     return distinct_logins(logins, deduplicated).filter(F.col("success"))
 
 
@@ -67,6 +69,7 @@ def per_employee(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
 
 
 def login_patterns_from_events(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Attempts, successes, failures and distinct successful employees per UTC hour."""
     events = distinct_logins(logins, deduplicated)
     return events.groupBy(C.utc_hour("login_at").alias("login_hour")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -77,6 +80,7 @@ def login_patterns_from_events(logins: DataFrame, deduplicated: bool = False) ->
 
 
 def daily_active_employees(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Distinct successful employees and success and failure counts per UTC day."""
     events = distinct_logins(logins, deduplicated)
     return events.groupBy(C.utc_date("login_at").alias("day")).agg(
         F.count_distinct(F.when(F.col("success"), F.col("employee_id"))).alias("active_employees"),
@@ -100,6 +104,7 @@ def approx_daily_active_employees(logins: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def login_channel_mix(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Attempts, successes, success rate and distinct employees per normalised channel."""
     channel = F.coalesce(C.fold("channel"), F.lit("unknown"))
     stats = distinct_logins(logins, deduplicated).groupBy(channel.alias("channel")).agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -228,6 +233,7 @@ def department_login_activity(logins: DataFrame, employees: DataFrame, deduplica
 
 
 def logins_by_inactive_employees(logins: DataFrame, employees: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Successful logins of employees whose current row is inactive."""
     inactive = E.dedupe(employees).filter(F.col("is_active") == F.lit(False)).select(F.col("id").alias("employee_id"), "name")
     return per_employee(logins, deduplicated).join(inactive, "employee_id").select("employee_id", "name", "logins", "last_login_at")
 
@@ -239,6 +245,7 @@ def dormant_accounts(
     days: int = 90,
     deduplicated: bool = False,
 ) -> DataFrame:
+    """Active employees without a successful login in the ``days`` before ``as_of``."""
     end = instant(as_of)
     start = instant(as_of - _dt.timedelta(days=days))
     before = successful(logins, deduplicated).filter(F.col("login_at") < end)
@@ -252,6 +259,7 @@ def dormant_accounts(
 
 
 def last_login_from_events(logins: DataFrame, employees: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """First and last successful login and count per employee, with the snapshot's latest last_login."""
     snapshot = employees.filter(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).agg(
         F.max("last_login").alias("snapshot_last_login")
     )
