@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from workforce.functions import columns as C
 from workforce.operators.dedupe import once_per_key
 from workforce.operators.joins import broadcast_if_small
-from workforce.operators.scan import running, time_bucket
+from workforce.operators.scan import time_bucket
 from workforce.plans import employees as E
 from workforce.sources import tables
 
