@@ -181,6 +181,29 @@ def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS, dedu
     )
 
 
+# Session length bands: (label, upper bound in minutes, exclusive); a one-login session is its own band.
+SESSION_BANDS = (("under 5 min", 5), ("5-30 min", 30), ("30 min-2 h", 120), ("2 h and more", None))
+
+
+def session_length_distribution(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Sessions per length band: count, logins in them and mean logins per session.
+
+    Length is session_end - session_start; a session of a single login is the
+    band 'single login'. Built on ``login_sessions``, so it inherits its
+    bucketed plan; the bands are a final small aggregate.
+    """
+    sessions = login_sessions(logins, deduplicated=deduplicated)
+    minutes = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(float(C.MICROS_PER_MINUTE))
+    band = F.when(F.col("logins") == 1, F.lit("single login"))
+    for label, upper in SESSION_BANDS:
+        band = band.when(minutes < F.lit(upper), F.lit(label)) if upper is not None else band.otherwise(F.lit(label))
+    return sessions.groupBy(band.alias("length_band")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("logins").alias("logins"),
+        F.avg("logins").alias("avg_logins_per_session"),
+    )
+
+
 def failed_login_bursts(
     logins: DataFrame, window_micros: int = BURST_WINDOW_MICROS, min_failures: int = BURST_MIN_FAILURES, deduplicated: bool = False) -> DataFrame:
     """Failed events with at least ``min_failures`` failures of the employee in the window ending at them.
@@ -354,5 +377,9 @@ def login_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return login_sessions(_logins(spark, root))
 
 
+def session_length_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    return session_length_distribution(_logins(spark, root))
+
+
 def failed_login_bursts_job(spark: SparkSession, root: str) -> DataFrame:
     return failed_login_bursts(_logins(spark, root))
