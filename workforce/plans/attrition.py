@@ -68,6 +68,7 @@ def split(df: DataFrame, seed: int = 42, train_percent: int = TRAIN_PERCENT) ->
 
 
 def pipeline(feature_cols: list[str]) -> Pipeline:
+    """Vector assembly of the feature columns, then logistic regression on ``label``."""
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
     return Pipeline(stages=[assembler, lr])
@@ -95,11 +96,13 @@ def margin(model: PipelineModel) -> Column:
 
 
 def score(model: PipelineModel, data: DataFrame) -> DataFrame:
+    """id, in_training and the attrition probability of every row, from the fitted coefficients."""
     probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin(model)))
     return data.select("id", "in_training", probability.alias("attrition_probability"))
 
 
 def holdout_auc(model: PipelineModel, data: DataFrame) -> float:
+    """ROC AUC of the model on the labelled rows not used for training."""
     held = data.filter(F.col("label").isNotNull() & ~F.col("in_training")).select("label", margin(model).alias("raw"))
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="raw").evaluate(held)
 

@@ -105,4 +105,5 @@ def journal_view(journal: DataFrame) -> DataFrame:
 
 
 def metrics_of(journal: DataFrame, operation: str) -> DataFrame:
+    """The metrics of one operation as (key, value) rows."""
     return journal.filter(F.col("operation") == operation).select(F.explode("metrics"))

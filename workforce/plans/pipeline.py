@@ -96,6 +96,7 @@ def profile_input(df: DataFrame, journal: Journal, input_path: str) -> None:
 
 
 def report_specs(include_rankings: bool = False) -> list[tuple[str, str, Callable[[DataFrame], DataFrame]]]:
+    """The report tables in write order with their stages; the rankings table is optional."""
     return REPORTS + ([RANKINGS] if include_rankings else [])
 
 
@@ -251,6 +252,7 @@ def _like(df: DataFrame, template: DataFrame) -> DataFrame:
 
 
 def journal_records(spark: SparkSession, root: str) -> DataFrame:
+    """The journal saved under an output root."""
     return read_journal(spark, f"{root.rstrip('/')}/{JOURNAL_NAME}")
 
 
