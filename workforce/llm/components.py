@@ -1,7 +1,8 @@
-"""Connected components of a distributed edge table."""
+"""Connected components of a distributed edge table, and of links within one task."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +45,14 @@ def _state(edges: DataFrame) -> tuple:
     """Equal for two steps only if they hold the same edges."""
     h = F.xxhash64("u", "v")
     return tuple(edges.agg(F.count("*"), F.sum(h.cast("decimal(38,0)")), F.bit_xor(h)).first())
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row the smallest id that the links ``a`` - ``b`` between rows lead to."""
+    label = ids.copy()
+    while True:
+        before = label.copy()
+        np.minimum.at(label, a, before[b])
+        np.minimum.at(label, b, label[a])
+        if (label == before).all():
+            return label

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.llm.components import components
+from workforce.llm.components import components, smallest_reachable
 from workforce.llm.storage import stored
 
 BLOCK = 4096
@@ -95,17 +95,6 @@ def linked(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarray, np
     return tuple(np.concatenate(side) for side in zip(*found))
 
 
-def smallest_reachable(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each row the smallest id that the links ``a`` - ``b`` between rows lead to."""
-    label = ids.copy()
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, before[b])
-        np.minimum.at(label, b, label[a])
-        if (label == before).all():
-            return label
-
-
 def compare_blocks(classes: DataFrame, threshold: float) -> DataFrame:
     """Links among distinct vectors: ``id``, ``links`` (weighted) and ``least``, for each pair of blocks.
 
