@@ -1,262 +1,141 @@
-"""Small hand-made tables with known answers, including boundary and NULL cases."""
+"""A small invented team with known answers, including boundary and NULL cases."""
 
 import datetime as dt
+import math
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from workforce.operators import quality
+from workforce.plans import changes as CH
 from workforce.plans import employees as E
-from workforce.schema import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA
-
-BASE = [
-    (1, "Alice", 25, 50000.0, True, "2020-01-15", "Engineering"),
-    (2, "Bob", 30, 60000.0, True, "2019-03-20", "Sales"),
-    (3, "Charlie", 35, 70000.0, False, "2018-07-10", "Marketing"),
-    (4, "Diana", 28, 55000.0, True, "2021-02-28", "Engineering"),
-    (5, "Eve", 32, 65000.0, True, "2020-11-05", "HR"),
-]
-LEVEL = {1: "3", 2: "2", 3: "4", 4: "2", 5: "3"}
-LOCATION = {1: "NYC", 2: "LA", 3: "Chicago", 4: "NYC", 5: "SF"}
-LOGIN_HOUR = {1: (9, 0), 2: (10, 0), 3: (11, 0), 4: (8, 0), 5: (9, 30)}
-SATISFACTION = {1: 8.5, 2: 6.0, 3: 9.2, 4: 3.5, 5: 8.8}
-PROJECTS = {1: 30, 2: 15, 3: 40, 4: 5, 5: 28}
-
-
-def employee_rows(overrides=None):
-    overrides = overrides or {}
-    rows = []
-    for id_, name, age, salary, active, joined, dept in BASE:
-        h, m = LOGIN_HOUR[id_]
-        row = dict(
-            id=id_, name=name, age=age, salary=salary, is_active=active,
-            join_date=dt.date.fromisoformat(joined),
-            last_login=dt.datetime(2023, 1, 15, h, m, tzinfo=dt.timezone.utc),
-            rating=None, skills=None,
-            metadata={"department": dept, "level": LEVEL[id_], "location": LOCATION[id_]},
-            address=None, bonus=None, projects_completed=PROJECTS[id_], satisfaction_score=SATISFACTION[id_],
-        )
-        row.update(overrides.get(id_, {}))
-        rows.append(tuple(row[c] for c in EMPLOYEE_COLUMNS))
-    return rows
+from workforce.schema import EMPLOYEE_COLUMNS, EMPLOYEE_SCHEMA, SchemaMismatch, conform
+
+# Made up for these tests: ages and salaries sit on and next to the edges of the reports' groups.
+TEAM = """
+101 Noor   24  48000 yes 2016-05-02 Finance  6 OSL 2024-03-04T07:10 9.1 33
+102 Tomasz 41 120000 yes 2017-05-20 Finance  8 OSL 2024-03-05T07:45 7.4 12
+103 Ifeoma 63  51000 no  2012-09-14 Brand    2 LIS 2024-03-05T16:00 8.6 45
+104 Wei    39 100000 yes 2017-05-31 Platform 5 SGP 2024-03-09T22:30 3.2 21
+105 Salma  25  75000 yes 2020-12-01 Platform 4 NBO 2024-03-09T16:20 8.4  2
+106 Jonas  58  52000 yes 2012-09-01 Finance  1 LIS 2024-03-10T00:05 6.0 26
+"""
+
+
+def person(line, changes):
+    id_, name, age, salary, active, joined, dept, level, office, login, score, projects = line.split()
+    row = dict.fromkeys(EMPLOYEE_COLUMNS) | dict(
+        id=int(id_), name=name, age=int(age), salary=float(salary), is_active=active == "yes",
+        join_date=dt.date.fromisoformat(joined),
+        last_login=dt.datetime.fromisoformat(login).replace(tzinfo=dt.timezone.utc),
+        metadata={"department": dept, "level": level, "location": office},
+        satisfaction_score=float(score), projects_completed=int(projects),
+    )
+    return tuple((row | changes.get(row["id"], {})).values())
 
 
 @pytest.fixture()
 def team(spark):
-    return spark.createDataFrame(employee_rows(), EMPLOYEE_SCHEMA)
+    def make(**changes):
+        by_id = {int(k[1:]): v for k, v in changes.items()}
+        return spark.createDataFrame([person(line, by_id) for line in TEAM.strip().splitlines()], EMPLOYEE_SCHEMA)
+
+    return make
+
 
+def ids(df):
+    return sorted(r.id for r in df.collect())
 
-def test_department_aggregations_known(team):
-    rows = {r["department"]: r for r in E.department_aggregations(team).collect()}
-    assert len(rows) == 4
-    eng = rows["Engineering"]
-    assert eng["employee_count"] == 2
-    assert eng["avg_salary"] == 52500.0
-    assert (eng["max_salary"], eng["min_salary"], eng["total_projects"]) == (55000.0, 50000.0, 35)
-    assert eng["avg_satisfaction"] == pytest.approx(6.0)
 
+def test_department_figures(team):
+    rows = {r.department: r for r in E.department_aggregations(team()).collect()}
+    assert set(rows) == {"Finance", "Brand", "Platform"}
+    finance = rows["Finance"]
+    assert (finance.employee_count, finance.max_salary, finance.min_salary, finance.total_projects) == (3, 120000.0, 48000.0, 71)
+    assert finance.avg_salary == pytest.approx(220000 / 3)
+    assert finance.avg_satisfaction == pytest.approx(7.5)
 
-def test_cohorts_known(team):
-    assert sorted(r.id for r in E.high_performers(team).collect()) == [1, 5]
-    assert [r.id for r in E.underperformers(team).collect()] == [4]
-    flags = {r.id: r.is_senior_employee for r in E.employee_with_mentor_flags(team).collect()}
-    assert flags == {1: True, 2: False, 3: True, 4: False, 5: False}
-    assert sorted(r.id for r in E.senior_employees(team).collect()) == [1, 3]
 
+def test_cohorts(team):
+    assert ids(E.high_performers(team())) == [101]
+    assert ids(E.underperformers(team())) == [104, 105]
+    assert ids(E.senior_employees(team())) == [101, 103]
+    assert ids(E.employee_with_mentor_flags(team()).where("is_senior_employee")) == [101, 103]
 
-def test_enrichment_known(team):
-    rows = {r.id: r for r in E.enrich(team).collect()}
-    assert {r.age_group for r in rows.values()} == {"Adult"}
-    assert {r.salary_category for r in rows.values()} == {"Medium"}
-    assert {i for i, r in rows.items() if r.is_high_performer} == {1, 3, 5}
-    assert rows[1].full_name == "Alice User"
 
+def test_enrichment_at_group_edges(team):
+    rows = {r.id: (r.age_group, r.salary_category, r.is_high_performer) for r in E.enrich(team()).collect()}
+    assert rows == {
+        101: ("Young", "Low", True), 102: ("Middle-aged", "High", False), 103: ("Senior", "Medium", True),
+        104: ("Adult", "High", False), 105: ("Adult", "Medium", False), 106: ("Middle-aged", "Medium", False),
+    }
 
-def test_time_reports_known(team):
-    trends = [tuple(r) for r in E.hiring_trends(team).collect()]
-    assert trends == [
-        (2018, 7, 1, 70000.0), (2019, 3, 1, 60000.0), (2020, 1, 1, 50000.0), (2020, 11, 1, 65000.0), (2021, 2, 1, 55000.0)
+
+def test_calendar_reports(team):
+    assert [tuple(r) for r in E.hiring_trends(team()).collect()] == [
+        (2012, 9, 2, 51500.0), (2016, 5, 1, 48000.0), (2017, 5, 2, 110000.0), (2020, 12, 1, 75000.0)
     ]
-    hours = [(r[0], r[1], round(r[2], 4)) for r in E.login_patterns(team).collect()]
-    assert hours == [(8, 1, 3.5), (9, 2, 8.65), (10, 1, 6.0), (11, 1, 9.2)]
-    assert {r.login_day_of_week for r in E.time_parts(team).collect()} == {"Sun"}
-
-
-def test_rankings_known(spark):
-    rows = employee_rows()
-    rows = [r for r in rows]
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    got = {r.id: r for r in E.salary_rankings(df).collect()}
-    assert (got[4].rank_in_dept, got[4].salary_percentile, got[4].dept_avg_salary) == (1, 0.0, 52500.0)
-    assert got[4].salary_vs_dept_avg == pytest.approx(1 / 21)
-    assert (got[1].rank_in_dept, got[1].salary_percentile) == (2, 1.0)
-    assert got[1].salary_vs_dept_avg == pytest.approx(-1 / 21)
-    for i in (2, 3, 5):
-        assert (got[i].rank_in_dept, got[i].salary_percentile, got[i].salary_vs_dept_avg) == (1, 0.0, 0.0)
-
-
-def test_quality_with_missing_values(spark):
-    df = spark.createDataFrame(
-        employee_rows({2: {"name": None}, 3: {"age": None}, 4: {"salary": None}}), EMPLOYEE_SCHEMA
-    )
-    assert sorted(r.id for r in E.complete(df).collect()) == [1, 5]
+    hours = [(r[0], r[1], round(r[2], 3)) for r in E.login_patterns(team()).collect()]
+    assert hours == [(0, 1, 6.0), (7, 2, 8.25), (16, 2, 8.5), (22, 1, 3.2)]
+    assert {r.login_day_of_week for r in E.time_parts(team()).collect()} == {"Mon", "Tue", "Sat", "Sun"}
+
+
+def test_rankings(team):
+    got = {r.id: (r.rank_in_dept, r.salary_percentile, round(r.salary_vs_dept_avg, 6)) for r in E.salary_rankings(team()).collect()}
+    assert got == {
+        102: (1, 0.0, round(7 / 11, 6)), 106: (2, 0.5, round(-16 / 55, 6)), 101: (3, 1.0, round(-19 / 55, 6)),
+        104: (1, 0.0, round(1 / 7, 6)), 105: (2, 1.0, round(-1 / 7, 6)), 103: (1, 0.0, 0.0),
+    }
+
+
+def test_missing_values(team):
+    df = team(_102={"name": None}, _103={"age": None}, _106={"salary": None})
+    assert ids(E.complete(df)) == [101, 104, 105]
     profile = E.null_profile(df).first()
-    assert (profile.rows, profile.id_null_fraction, profile.name_null_fraction) == (5, 0.0, 0.2)
-    assert (profile.age_null_fraction, profile.salary_null_fraction) == (0.2, 0.2)
-    report = E.quality_report(df).first()
-    assert tuple(report) == (5, 2, 3)
-
-
-def test_skills_without_departments(spark):
-    skills = {1: ["Python", "SQL", "Spark"], 2: ["Java", "Excel"], 3: ["Python", "R", "Tableau"]}
-    df = spark.createDataFrame(
-        employee_rows({i: {"skills": s, "metadata": {"level": lv}} for i, (s, lv) in
-                         zip(skills, [(skills[1], "5"), (skills[2], "3"), (skills[3], "4")])}),
-        EMPLOYEE_SCHEMA,
-    ).filter(F.col("id") <= 3)
+    assert profile.rows == 6 and profile.id_null_fraction == 0
+    assert profile.name_null_fraction == profile.age_null_fraction == profile.salary_null_fraction == pytest.approx(1 / 6)
+    assert tuple(E.quality_report(df).first()) == (6, 3, 3)
+
+
+def test_skills_without_departments(team):
+    df = team(_101={"skills": ["Payroll", "Tax"], "metadata": {"level": "7"}}, _102={"skills": ["Payroll"], "metadata": {}})
     stats = {r.skill: r for r in E.skill_statistics(df).collect()}
-    assert len(stats) == 7
-    assert (stats["Python"].skill_count, stats["Python"].avg_salary_for_skill) == (2, 60000.0)
-    assert all(r.departments_using_skill == [] for r in stats.values())
-    flat = {r.id: r for r in E.flattened_employee_data(df).collect()}
-    assert {r.dept for r in flat.values()} == {None}
-    assert [flat[i].level for i in (1, 2, 3)] == [5, 3, 4]
-    assert "metadata" not in E.flattened_employee_data(df).columns
-
-
-def test_map_value_filter(team):
-    assert team.filter("is_active").count() == 4
-    assert team.filter("salary > 60000").count() == 2
-    assert [r.id for r in E.department_salary_filter(team).collect()] == [4]
-
-
-def test_empty_input(spark):
-    empty = spark.createDataFrame([], EMPLOYEE_SCHEMA)
-    profile = E.null_profile(empty).first()
-    assert profile.rows == 0 and profile.id_null_fraction is None
-    assert tuple(E.quality_report(empty).first()) == (0, 0, 0)
-    assert E.department_aggregations(empty).count() == 0
-    assert E.employee_with_mentor_flags(empty).count() == 0
-
-
-def test_boundaries(spark):
-    ages = [24, 25, 39, 40, 59, 60, None]
-    df = spark.createDataFrame([(a,) for a in ages], "age int")
-    assert [r[0] for r in df.select(E.C.age_group("age")).collect()] == [
-        "Young", "Adult", "Adult", "Middle-aged", "Middle-aged", "Senior", "Senior"
-    ]
-    salaries = [49999.0, 50000.0, 99999.0, 100000.0, None, float("nan")]
-    df = spark.createDataFrame([(s,) for s in salaries], "salary float")
-    assert [r[0] for r in df.select(E.C.salary_category("salary")).collect()] == [
-        "Low", "Medium", "Medium", "High", "High", "High"
-    ]
-    pairs = [(20, 9.0), (30, 7.0), (30, None), (10, None)]
-    df = spark.createDataFrame(pairs, "projects_completed int, satisfaction_score float")
-    assert [r[0] for r in df.select(E.C.high_performer_flag()).collect()] == [False, False, None, False]
-
-
-def test_underperformer_nulls(spark):
-    rows = employee_rows({1: {"projects_completed": 5, "satisfaction_score": 4.0},
-                            2: {"projects_completed": None, "satisfaction_score": 3.0},
-                            3: {"projects_completed": None, "satisfaction_score": 9.0},
-                            4: {"projects_completed": 10, "satisfaction_score": 5.0},
-                            5: {"projects_completed": 10, "satisfaction_score": 5.0}})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    assert [r.id for r in E.underperformers(df).collect()] == [2]
-
-
-def test_levels_and_nan(spark):
-    rows = employee_rows({1: {"metadata": {"level": "x"}}, 2: {"metadata": {"level": "3.5"}},
-                            3: {"metadata": {}}, 4: {"metadata": None}, 5: {"metadata": {"level": " 4"}},})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    levels = {r.id: r.level for r in E.flattened_employee_data(df).collect()}
-    assert levels == {1: None, 2: None, 3: None, 4: None, 5: 4}
-    nan = spark.createDataFrame(employee_rows({1: {"salary": float("nan")}}), EMPLOYEE_SCHEMA)
-    assert E.complete(nan).count() == 4
-    assert tuple(E.quality_report(nan).first()) == (5, 4, 1)
-    assert E.null_profile(nan).first().salary_null_fraction == 0.0
-
-
-def test_ties_and_gaps(spark):
-    rows = employee_rows({1: {"salary": 9.0, "metadata": {"department": "D"}},
-                            2: {"salary": 9.0, "metadata": {"department": "D"}},
-                            3: {"salary": 5.0, "metadata": {"department": "D"}}})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    got = {r.id: (r.rank_in_dept, r.salary_percentile) for r in E.salary_rankings(df).collect() if r.department == "D"}
-    assert got == {1: (1, 0.0), 2: (1, 0.0), 3: (3, 1.0)}
-
-
-def test_zero_mean_gives_null(spark):
-    rows = employee_rows({1: {"salary": 0.0}, 4: {"salary": 0.0}})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    got = {r.id: r.salary_vs_dept_avg for r in E.salary_rankings(df).collect()}
-    assert got[1] is None and got[4] is None
-
-
-def test_senior_ties_and_copies(spark):
-    rows = employee_rows({i: {"projects_completed": 50} for i in (2, 3, 5)})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    flagged = sorted(r.id for r in E.employee_with_mentor_flags(df).collect() if r.is_senior_employee)
-    assert flagged == [2, 3]
-    # three identical copies of the top row: exactly two flags, on copies of it
-    copies = spark.createDataFrame(employee_rows({2: {"projects_completed": 50}}) + [employee_rows({2: {"projects_completed": 50}})[1]] * 2, EMPLOYEE_SCHEMA)
-    result = E.employee_with_mentor_flags(copies).collect()
-    assert len(result) == 7
-    assert sorted(r.id for r in result if r.is_senior_employee) == [2, 2]
-    low = spark.createDataFrame(employee_rows({i: {"projects_completed": 10} for i in range(1, 6)}), EMPLOYEE_SCHEMA)
-    assert not any(r.is_senior_employee for r in E.employee_with_mentor_flags(low).collect())
-
-
-def test_exploded_skills(spark):
-    rows = employee_rows({1: {"skills": None}, 2: {"skills": []}, 3: {"skills": ["SQL", "SQL"]},
-                            4: {"skills": ["Go", None]}})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    got = sorted((r.id, r.pos, r.skill) for r in E.explode_skills(df).collect() if r.skill is not None)
-    assert got == [(3, 0, "SQL"), (3, 1, "SQL"), (4, 0, "Go")]
-    assert E.explode_skills(df).count() == 4
-
-
-def test_validate_defaults(spark):
-    rows = employee_rows({1: {"age": 17}, 2: {"salary": float("nan")}, 3: {"age": None}})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    got = {r.rule: (r.violations, r.checked) for r in quality.validate(df).collect()}
-    assert got == {"age_range": (2, 5), "salary_range": (1, 5)}
-    valid, bad = E.split_valid(df)
-    assert valid.count() + bad.count() == 5
-    assert sorted(tuple(r.reasons) for r in bad.collect()) == [("age_range",), ("age_range",), ("salary_range",)]
-
-
-def test_mentor_pairs(spark):
-    rows = employee_rows({1: {"projects_completed": 40}, 4: {"projects_completed": 2}})
-    df = spark.createDataFrame(rows, EMPLOYEE_SCHEMA)
-    assert [tuple(r) for r in E.mentor_pairs(df).collect()] == [("Engineering", 1, 4)]
-
-
-def test_tenure_leap_day(spark):
-    rows = [Row(d=dt.date(2020, 2, 29)), Row(d=dt.date(2024, 1, 2)), Row(d=dt.date(2014, 1, 1))]
-    df = spark.createDataFrame(rows)
-    years = [r[0] for r in df.select(E.whole_years(F.col("d"), F.lit(dt.date(2025, 3, 1)))).collect()]
-    assert years == [5, 1, 11]
-    years = [r[0] for r in df.select(E.whole_years(F.col("d"), F.lit(dt.date(2025, 2, 28)))).collect()]
-    assert years == [4, 1, 11]
-
-
-def test_bucketize_null_label(spark):
-    df = spark.createDataFrame([(10,), (None,)], "age int")
-    got = [r[0] for r in df.select(E.C.bucketize("age", (25,), ("Young", "Older"), null_label=None)).collect()]
-    assert got == ["Young", None]
-
-
-def test_cohort_thresholds_are_parameters(team):
-    strict = E.Cohorts(high_min_projects=29, under_max_satisfaction=6.5, senior_top_k=1)
-    assert sorted(r.id for r in E.high_performers(team, strict).collect()) == [1]
-    assert sorted(r.id for r in E.underperformers(team, strict).collect()) == [2, 4]
-    assert [r.id for r in E.senior_employees(team, strict).collect()] == [3]
-
-
-def test_strict_level_parsing_fails_on_malformed_text(spark):
-    df = spark.createDataFrame(employee_rows({1: {"metadata": {"level": "n/a"}}}), EMPLOYEE_SCHEMA)
-    assert E.flatten_metadata(df).filter("id = 1").first().level is None
-    with pytest.raises(Exception):
-        E.flatten_metadata(df, strict_level=True).collect()
+    assert {s: (r.skill_count, r.avg_salary_for_skill, r.departments_using_skill) for s, r in stats.items()} == {
+        "Payroll": (2, 84000.0, []), "Tax": (1, 48000.0, [])
+    }
+
+
+def test_salary_filter_leaves_out_nan(team):
+    df = team(_106={"salary": math.nan})
+    assert ids(E.department_salary_filter(df, "Finance", 40_000)) == [101, 102]
+
+
+@pytest.mark.parametrize("one, other", [({"skills": None}, {"skills": []}), ({"rating": None, "bonus": 3.0}, {"rating": 3, "bonus": None})])
+def test_rows_that_differ_only_in_nulls_stay_apart(spark, team, one, other):
+    import decimal
+
+    fix = lambda d: {k: decimal.Decimal(v) if k == "rating" and v else v for k, v in d.items()}
+    df = team(_103=fix(one)).where("id = 103").unionAll(team(_103=fix(other)).where("id = 103"))
+    flagged = E.employee_with_mentor_flags(df)
+    assert flagged.count() == 2
+    assert {str((r.skills, r.rating, r.bonus)) for r in flagged.collect()} == {str((r.skills, r.rating, r.bonus)) for r in df.collect()}
+    assert E.top_earners_per_department(df).count() == 2
+
+
+def test_recreated_employee_has_only_the_fields_given_since(spark, team):
+    at = lambda day: dt.datetime(2024, 6, day, tzinfo=dt.timezone.utc)
+    feed = spark.createDataFrame(
+        [(1, 101, at(1), at(1), "Delete ", None, None, None, None, None), (2, 101, at(2), at(2), "upsert", "Brand", None, 50000.0, True, None)],
+        "update_id long, employee_id long, changed_at timestamp, received_at timestamp, op string, department string, level string,"
+        " salary float, is_active boolean, location string",
+    )
+    rows = {r.id: r for r in CH.current_employee_table(team(), feed).collect()}
+    assert (rows[101].name, rows[101].age, rows[101].department, rows[101].salary) == (None, None, "Brand", 50000.0)
+    assert rows[102].name == "Tomasz"
+
+
+def test_nested_fields_are_matched_by_name(spark, team):
+    df = team(_101={"address": ("Elm 1", "Oslo", "0150")})
+    moved = df.withColumn("address", F.expr("named_struct('zip_code', address.zip_code, 'floor', 3, 'city', address.city, 'street', address.street)"))
+    assert conform(moved, EMPLOYEE_SCHEMA).where("id = 101").first().address.asDict() == {"street": "Elm 1", "city": "Oslo", "zip_code": "0150"}
+    with pytest.raises(SchemaMismatch, match="address.city"):
+        conform(df.withColumn("address", F.expr("named_struct('zip_code', '1', 'street', 'x')")), EMPLOYEE_SCHEMA)

@@ -192,8 +192,3 @@ def row_identity(columns: Sequence[str], map_columns: Sequence[str] = ("metadata
     equals NaN and NULL equals NULL.
     """
     return F.struct(*[sortable_map(c).alias(c) if c in map_columns else F.col(c) for c in columns])
-
-
-def row_fingerprint(columns: Sequence[str], map_columns: Sequence[str] = ("metadata",)) -> Column:
-    """64-bit hash of a row, equal for identical rows; a deterministic tie-break."""
-    return F.xxhash64(*[sortable_map(c) if c in map_columns else F.col(c) for c in columns])

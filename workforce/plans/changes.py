@@ -189,9 +189,11 @@ def current_employee_table(employees: DataFrame, updates: DataFrame) -> DataFram
     """All snapshot columns of each present employee, with the merged fields written back.
 
     Department, level and location go back into ``metadata``; employees that
-    exist only in the feed get NULL snapshot columns.
+    exist only in the feed get NULL snapshot columns, as do those created anew
+    after they were deleted.
     """
-    return with_snapshot_columns(apply_employee_updates(employees, updates), employees)
+    deleted = updates.filter(C.fold("op") == CH.DELETE).select(F.col("employee_id").alias("id")).distinct()
+    return with_snapshot_columns(apply_employee_updates(employees, updates), employees.join(deleted, "id", "left_anti"))
 
 
 def with_snapshot_columns(merged: DataFrame, employees: DataFrame) -> DataFrame:

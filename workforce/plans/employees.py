@@ -88,8 +88,8 @@ def complete_enriched(df: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
 
 
 def fingerprint() -> Column:
-    """Hash of all fourteen columns, equal for identical rows; the final tie-break."""
-    return C.row_fingerprint(EMPLOYEE_COLUMNS)
+    """All fourteen columns as one value, equal only for identical rows; the final tie-break."""
+    return C.row_identity(EMPLOYEE_COLUMNS)
 
 
 def dedupe(df: DataFrame) -> DataFrame:
@@ -201,8 +201,11 @@ def flattened_employee_data(employees: DataFrame) -> DataFrame:
 
 
 def department_salary_filter(employees: DataFrame, name: str = "Engineering", min_salary: float = 50_000) -> DataFrame:
-    """Rows whose ``metadata['department']`` equals ``name`` exactly and whose salary exceeds ``min_salary``."""
-    return employees.filter((department() == F.lit(name)) & (F.col("salary") > F.lit(min_salary)))
+    """Rows whose ``metadata['department']`` equals ``name`` exactly and whose salary exceeds ``min_salary``.
+
+    Spark orders NaN above all numbers, so it is excluded by name.
+    """
+    return employees.filter((department() == F.lit(name)) & (F.col("salary") > F.lit(min_salary)) & C.not_nan("salary"))
 
 
 def employees_with_skill(employees: DataFrame, skill: str = "python") -> DataFrame:

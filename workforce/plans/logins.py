@@ -44,8 +44,11 @@ def distinct_logins(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
 
 
 def successful(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Distinct successful events."""
-    return distinct_logins(logins, deduplicated).filter(F.col("success"))
+    """Distinct successful events.
+
+    Repeated events are identical, so filtering first gives the same rows, and the filter reaches the scan.
+    """
+    return distinct_logins(logins.filter(F.col("success")), deduplicated)
 
 
 def instant(ts: _dt.datetime) -> Column:
@@ -212,7 +215,7 @@ def failed_login_bursts(
     next bucket as context, so every window [t - w, t] lies inside one
     (employee, bucket) partition. A hot account is thereby split by time.
     """
-    failures = distinct_logins(logins, deduplicated).filter(~F.col("success")).select("login_id", "employee_id", "login_at")
+    failures = distinct_logins(logins.filter(~F.col("success")), deduplicated).select("login_id", "employee_id", "login_at")
     micros = F.unix_micros("login_at")
     bucket = time_bucket("login_at", window_micros)
     placed = failures.select(

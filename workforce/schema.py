@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -134,6 +134,37 @@ def _lossless(source: DataType, target: DataType) -> bool:
     return False
 
 
+def _missing_fields(source: DataType, target: DataType, path: str) -> list[str]:
+    """Declared nested fields that the source lacks, as dotted paths."""
+    if isinstance(source, StructType) and isinstance(target, StructType):
+        names = {f.name: f.dataType for f in source.fields}
+        return [
+            p
+            for f in target.fields
+            for p in ([f"{path}.{f.name}"] if f.name not in names else _missing_fields(names[f.name], f.dataType, f"{path}.{f.name}"))
+        ]
+    if isinstance(source, ArrayType) and isinstance(target, ArrayType):
+        return _missing_fields(source.elementType, target.elementType, path)
+    if isinstance(source, MapType) and isinstance(target, MapType):
+        return _missing_fields(source.valueType, target.valueType, path)
+    return []
+
+
+def _as_declared(value: Column, source: DataType, target: DataType) -> Column:
+    """``value`` with the declared type; struct fields are matched by name at every depth."""
+    if source == target:
+        return value
+    if isinstance(source, StructType) and isinstance(target, StructType):
+        names = {f.name: f.dataType for f in source.fields}
+        fields = [_as_declared(value.getField(f.name), names[f.name], f.dataType).alias(f.name) for f in target.fields]
+        return F.when(value.isNotNull(), F.struct(*fields)).cast(target)
+    if isinstance(source, ArrayType) and isinstance(target, ArrayType):
+        return F.transform(value, lambda e: _as_declared(e, source.elementType, target.elementType)).cast(target)
+    if isinstance(source, MapType) and isinstance(target, MapType):
+        return F.transform_values(value, lambda _, v: _as_declared(v, source.valueType, target.valueType)).cast(target)
+    return value.cast(target)
+
+
 def _atomic(t: DataType) -> bool:
     return not isinstance(t, (ArrayType, MapType, StructType))
 
@@ -151,6 +182,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
+    missing += [p for f in schema.fields if f.name in present for p in _missing_fields(present[f.name], f.dataType, f.name)]
     if missing:
         raise SchemaMismatch(f"missing column(s): {', '.join(missing)}")
     to_check = []
@@ -187,7 +219,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
             raise SchemaMismatch(f"column(s) not convertible without loss: {', '.join(lossy)}")
     return df.select(
         [
-            F.col(f.name) if present[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+            _as_declared(F.col(f.name), present[f.name], f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )

@@ -20,14 +20,15 @@ from workforce.schema import EMPLOYEE_SCHEMA, conform
 
 # Skill lists, departments, office codes and cities the synthetic rows draw from.
 SKILL_SETS = (
-    ("Python", "SQL", "Spark"),
-    ("Java", "Scala", "Hadoop"),
-    ("R", "Statistics", "Machine Learning"),
-    ("JavaScript", "React", "Node.js"),
+    ("Bookkeeping", "Payroll"),
+    ("Welding", "Blueprint reading", "Forklift"),
+    ("Python", "Terraform", "Incident response"),
+    ("Negotiation", "Contract law"),
+    ("Graphic design", "Copywriting", "Photography"),
 )
-DEPARTMENTS = ("Engineering", "Sales", "Marketing", "HR")
-LOCATIONS = ("NYC", "SF", "London", "Tokyo")
-CITIES = ("New York", "San Francisco", "London", "Tokyo")
+DEPARTMENTS = ("Finance", "Manufacturing", "Platform", "Procurement", "Brand")
+LOCATIONS = ("OSL", "LIS", "YYZ", "SGP", "NBO")
+CITIES = ("Oslo", "Lisbon", "Toronto", "Singapore", "Nairobi")
 
 _FIELDS = {name: i for i, name in enumerate(
     ["age", "salary", "active", "join", "login_day", "login_second", "rating", "skills", "department",

@@ -1,10 +1,7 @@
 """Streaming jobs over the login log, read from a folder of Parquet files.
 
-Files arrive in ``received_at`` order. Repeated deliveries of an event are
-identical rows, so they carry the same ``received_at``; de-duplicating on
-``login_id`` within a short watermark on ``received_at`` is therefore exact
-and keeps the de-duplication state bounded however late events are by
-``login_at``.
+Files usually arrive in ``received_at`` order, but nothing is lost when they
+don't: events are de-duplicated on ``login_id`` against all events seen before.
 
 Every job checkpoints to its own folder; after a stop, starting the same job
 again continues from the checkpoint with no event lost or counted twice.
@@ -19,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from workforce.functions import columns as C
 from workforce.schema import LOGIN_SCHEMA
 
-# How far out of arrival order files may be; the de-duplication state covers this span.
+# How far out of arrival order files are expected to be; hourly counts count as finished after this span.
 ARRIVAL_DISORDER = "1 hour"
 ON_TIME_MICROS = 2 * C.MICROS_PER_HOUR
 WINDOW_MICROS = C.MICROS_PER_HOUR
@@ -41,13 +38,13 @@ def read_login_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def distinct_events(stream: DataFrame, disorder: str = ARRIVAL_DISORDER) -> DataFrame:
-    """One row per ``login_id`` (see the module docstring).
+def distinct_events(stream: DataFrame) -> DataFrame:
+    """One row per ``login_id``, however late or out of order its file arrives.
 
-    ``disorder`` bounds how much earlier (by ``received_at``) a row may arrive
-    than rows already seen; the de-duplication state spans that interval.
+    No watermark is set, since Spark drops what arrives behind one. The ids seen
+    are kept in the checkpointed state, so it grows with the log.
     """
-    return stream.withWatermark("received_at", disorder).dropDuplicatesWithinWatermark(["login_id"])
+    return stream.dropDuplicates(["login_id"])
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -63,7 +60,6 @@ def ingest_logins(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    disorder: str = ARRIVAL_DISORDER,
 ) -> StreamingQuery:
     """Append every new distinct event, all seven columns unchanged, to the Parquet table ``table``.
 
@@ -71,7 +67,7 @@ def ingest_logins(
     The file sink commits each batch atomically with the checkpoint, so
     restarts write no event twice.
     """
-    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger), disorder)
+    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger))
     query = (
         events.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -104,7 +100,7 @@ def count_windows(
     (``late_event_count``). Each batch also appends the windows that became
     final with it to ``<root>/finished`` (see ``newly_finished``).
     """
-    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger), disorder)
+    events = distinct_events(read_login_stream(spark, source, max_files_per_trigger))
     lateness = F.unix_micros("received_at") - F.unix_micros("login_at")
     start = C.truncate_micros("login_at", WINDOW_MICROS)
 
