@@ -134,7 +134,7 @@ class PieceVocabulary:
 class PieceEncoder:
     """Encodes texts part by part, remembering words and parts of words met before."""
 
-    def __init__(self, vocabulary: PieceVocabulary, limit: int = 400_000):
+    def __init__(self, vocabulary: PieceVocabulary, limit: int = 700_000):
         self.vocabulary, self.unchecked = vocabulary, []
         self.by_part = ChunkCache(self._part, limit)
         self.by_word = ChunkCache(lambda word: self.by_part.join(vocabulary.parts(" " + word)), limit)
