@@ -24,6 +24,8 @@ from workforce.llm.storage import stored
 
 BLOCK = 4096
 ROWS_AT_ONCE = 512
+#: Pairs of nodes with up to so many pairs of children are compared together, so many nodes at a time.
+FEW_PAIRS, NODES_AT_ONCE = 64, 4096
 RADII = (1.0, 0.5, 0.25)
 #: Centres are compared in single precision; this covers its error.
 SLACK = 1e-3
@@ -37,7 +39,8 @@ def unit(x: np.ndarray) -> np.ndarray:
 class CoverTree:
     """``levels`` from coarse to fine: the reach of each node, and its children in the next level.
 
-    Nodes are named by the row of their centre. The last level holds every vector.
+    Nodes are named by the row of their centre; the children of node ``c`` are
+    ``kids[start[c]:start[c + 1]]``. The last level holds every vector.
     """
 
     def __init__(self, x: np.ndarray):
@@ -45,13 +48,14 @@ class CoverTree:
         n = len(x)
         chosen, over = [np.zeros(1, int)], [np.zeros(n, int)]
         cosines = self.fast @ self.fast.T
+        np.fill_diagonal(cosines, 1)
         for radius in RADII:
             near = cosines >= 1 - radius * radius / 2
-            covered, centres, above = np.zeros(n, bool), [], np.zeros(n, int)
-            for c in [*chosen[-1].tolist(), *range(n)]:  # centres of the level above come first, which nests the levels
+            covered = near.sum(1) == 1  # vectors without neighbours are centres of their own
+            centres, above = np.flatnonzero(covered).tolist(), np.arange(n)
+            for c in [*chosen[-1].tolist(), *np.flatnonzero(~covered).tolist()]:  # centres of the level above come first, which nests the levels
                 if not covered[c]:
                     new = near[c] & ~covered
-                    new[c] = True
                     above[new] = c
                     covered |= new
                     centres.append(c)
@@ -60,39 +64,57 @@ class CoverTree:
         chosen.append(np.arange(n))
         over.append(np.arange(n))
         self.levels, at = [], np.arange(n)  # at: the ancestor of each vector, one level down
-        children: dict[int, np.ndarray] = {}
         for level in range(len(chosen) - 1, -1, -1):
             lower, at = chosen[min(level + 1, len(chosen) - 1)], over[level][at]
-            if level < len(chosen) - 1:
-                parents = over[level][lower]
-                order = np.argsort(parents, kind="stable")
-                nodes, first = np.unique(parents[order], return_index=True)
-                children = dict(zip(nodes.tolist(), np.split(lower[order], first[1:])))
+            parents = over[level][lower]
+            order = np.argsort(parents, kind="stable")
+            start = np.searchsorted(parents[order], np.arange(n + 1))
             reach = np.zeros(n)
             np.maximum.at(reach, at, np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", x, x[at]), 0)))
-            self.levels.insert(0, (reach, children))
+            self.levels.insert(0, (reach, start, lower[order]))
 
 
 def linked(a: CoverTree, b: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``a`` and ``b`` whose cosine is at least ``threshold``."""
+    """Rows of ``a`` and ``b`` whose cosine is at least ``threshold``.
+
+    Goes down both trees level by level. Pairs of nodes with many children are
+    compared by a matrix product, the others together, child by child.
+    """
     apart = sqrt(2 - 2 * threshold) + SLACK
-    found = [(np.zeros(0, int), np.zeros(0, int))]
-    todo = [(0, 0, 0)]
-    last = len(a.levels) - 2
-    while todo:
-        level, i, j = todo.pop()
-        left, right = a.levels[level][1][i], b.levels[level][1][j]
-        for k in range(0, len(left), ROWS_AT_ONCE):
-            rows = left[k : k + ROWS_AT_ONCE]
-            if level == last:
-                p, q = np.nonzero(a.x[rows] @ b.x[right].T >= threshold)
+    i = j = np.zeros(1, int)
+    for level in range(len(a.levels) - 1):
+        last = level == len(a.levels) - 2
+        x, y = (a.x, b.x) if last else (a.fast, b.fast)
+        reach, other_reach = a.levels[level + 1][0], b.levels[level + 1][0]
+        (_, start, kids), (_, other_start, other_kids) = a.levels[level], b.levels[level]
+
+        def near(cosine: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+            if last:
+                return np.nonzero(cosine >= threshold)
+            bound = np.minimum(apart + reach[left] + other_reach[right], 2.0)
+            return np.nonzero(cosine >= 1 - bound * bound / 2 - SLACK)
+
+        found = [(np.zeros(0, int), np.zeros(0, int))]
+        sizes, other_sizes = np.diff(start)[i], np.diff(other_start)[j]
+        many = sizes * other_sizes > FEW_PAIRS
+        for c, d in zip(i[many].tolist(), j[many].tolist()):
+            left, right = kids[start[c] : start[c + 1]], other_kids[other_start[d] : other_start[d + 1]]
+            for k in range(0, len(left), ROWS_AT_ONCE):
+                rows = left[k : k + ROWS_AT_ONCE]
+                p, q = near(x[rows] @ y[right].T, rows[:, None], right)
                 found.append((rows[p], right[q]))
-            else:
-                bound = apart + a.levels[level + 1][0][rows][:, None] + b.levels[level + 1][0][right]
-                least = 1 - np.minimum(bound, 2.0) ** 2 / 2
-                p, q = np.nonzero(a.fast[rows] @ b.fast[right].T >= least - SLACK)
-                todo += [(level + 1, c, d) for c, d in zip(rows[p].tolist(), right[q].tolist())]
-    return tuple(np.concatenate(side) for side in zip(*found))
+        few = np.flatnonzero(~many)
+        for k in range(0, len(few), NODES_AT_ONCE):
+            own = few[k : k + NODES_AT_ONCE]
+            count = sizes[own] * other_sizes[own]
+            pair = np.repeat(own, count)
+            nth = np.arange(len(pair)) - np.repeat(np.cumsum(count) - count, count)
+            left = kids[start[i[pair]] + nth // other_sizes[pair]]
+            right = other_kids[other_start[j[pair]] + nth % other_sizes[pair]]
+            (p,) = near(np.einsum("ij,ij->i", x[left], y[right]), left, right)
+            found.append((left[p], right[p]))
+        i, j = (np.concatenate(side) for side in zip(*found))
+    return i, j
 
 
 def compare_blocks(classes: DataFrame, threshold: float) -> DataFrame:
