@@ -96,13 +96,17 @@ def dedupe(df: DataFrame) -> DataFrame:
     """One row per non-NULL id: latest last_login, then highest salary, then smallest name.
 
     NULL last_login counts as oldest, NULL and NaN salary as lowest, NULL name
-    sorts last; exact copies are interchangeable (the fingerprint decides).
+    sorts last. Rows that still tie are compared column by column, and the first
+    difference decides for the greater value, with NaN below every number and
+    NULL below everything.
     """
+    ranked = lambda c: F.when(F.col(c).isNotNull(), F.struct(C.not_nan(c), F.col(c))) if c in ("salary", "bonus", "satisfaction_score") else F.col(c)
+    greatest = F.struct(*[(C.sortable_map(c) if c == "metadata" else ranked(c)).alias(c) for c in EMPLOYEE_COLUMNS])
     order = [
         F.col("last_login").desc_nulls_last(),
         C.nan_to_null("salary").desc_nulls_last(),
         F.col("name").asc_nulls_last(),
-        fingerprint().asc(),
+        greatest.desc(),
     ]
     return latest_per_key(df.filter(F.col("id").isNotNull()), ["id"], order)
 

@@ -75,6 +75,12 @@ class Journal:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.records, JOURNAL_SCHEMA)
 
+    def write_unfinished(self, spark: SparkSession, path: str, operation: str) -> None:
+        """Overwrite the journal at ``path`` with the records so far and a failure of ``operation``, which stands until the next write."""
+        so_far = Journal(self.run_id, list(self.records))
+        so_far.log(operation, FAILED, details={"error": "not finished"})
+        so_far.write(spark, path)
+
     def write(self, spark: SparkSession, path: str, history_root: str | None = None) -> None:
         """Overwrite the journal at ``path``; also append it to ``history_root`` by run id."""
         frame = self.to_frame(spark).coalesce(1)

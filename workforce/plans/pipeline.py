@@ -131,7 +131,7 @@ def write_reports(
     journaled against its stage, followed by ``save_outputs`` failed, and
     re-raised.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    from concurrent.futures import FIRST_EXCEPTION, CancelledError, ThreadPoolExecutor, wait
 
     from pyspark.util import inheritable_thread_target
 
@@ -141,10 +141,14 @@ def write_reports(
     write = inheritable_thread_target(session)(_write_observed)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {name: pool.submit(write, tables[name], name, paths[name], fmt) for name, _, _ in specs}
+        for waiting in wait(futures.values(), return_when=FIRST_EXCEPTION).not_done:
+            waiting.cancel()  # after a failure no further write starts
         outcomes = {}
         for name, fut in futures.items():
             try:
                 outcomes[name] = fut.result()
+            except CancelledError:
+                continue
             except Exception as err:
                 outcomes[name] = err
     observed: dict[str, int] = {}
@@ -153,11 +157,13 @@ def write_reports(
             observed.update(result)
     for stage in STAGE_ORDER:
         names = [n for n, st, _ in specs if st == stage]
-        errors = [outcomes[n] for n in names if isinstance(outcomes[n], Exception)]
+        errors = [outcomes[n] for n in names if isinstance(outcomes.get(n), Exception)]
         if errors:
             journal.failed(stage, errors[0])
             journal.failed("save_outputs", errors[0], {"output_path": root})
             raise errors[0]
+        if not all(n in outcomes for n in names):
+            continue
         metrics = {m: observed[src] for m, src in STAGE_METRICS.get(stage, {}).items() if src in observed}
         journal.log(stage, "success", metrics, {"outputs": ",".join(names)} if names else None)
     journal.log("save_outputs", "success", {"total_outputs": len(paths)}, {"output_path": root})
@@ -178,7 +184,9 @@ def run_reports(
     per-row salary standing) as a ninth table.
 
     The journal is written to ``<output_root>/processing_journal.jsonl`` in
-    every case, after the tables, and appended to the run history.
+    every case, after the tables, and appended to the run history. Before the
+    first table is replaced, that of an earlier run gives way to one that ends in
+    failure, so a killed run never leaves a success beside half-written tables.
     """
     journal = Journal()
     root = output_root.rstrip("/")
@@ -188,11 +196,19 @@ def run_reports(
         profile_input(raw, journal, input_path)
         with journal.stage("basic_transformations"):
             base = E.complete_enriched(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        return write_reports(build_reports(base, include_rankings), root, fmt, journal, parallelism)
+        journal.write_unfinished(spark, f"{root}/{JOURNAL_NAME}", "save_outputs")
+        paths = write_reports(build_reports(base, include_rankings), root, fmt, journal, parallelism)
+    except BaseException as err:
+        try:
+            journal.write(spark, f"{root}/{JOURNAL_NAME}", f"{root}/{HISTORY_NAME}")
+        except Exception as unwritten:
+            err.add_note(f"The journal could not be written either: {unwritten}")
+        raise
     finally:
         if base is not None:
             base.unpersist()
-        journal.write(spark, f"{root}/{JOURNAL_NAME}", f"{root}/{HISTORY_NAME}")
+    journal.write(spark, f"{root}/{JOURNAL_NAME}", f"{root}/{HISTORY_NAME}")
+    return paths
 
 
 def written_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:

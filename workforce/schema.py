@@ -95,6 +95,8 @@ SCHEMAS = {
     "employees": EMPLOYEE_SCHEMA,
     "logins": LOGIN_SCHEMA,
     "employee_updates": UPDATE_SCHEMA,
+    "employees_2023": EMPLOYEE_SCHEMA,
+    "employee_updates_2025": UPDATE_SCHEMA,
     "locations": LOCATION_SCHEMA,
 }
 
