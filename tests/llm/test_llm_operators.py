@@ -215,3 +215,13 @@ def test_hash_ranges_are_position_independent():
     (_, _, data, bounds), = slices(pa.array(["abcabc", None, "xabc"]))
     h = RangeHashes(data)(np.array([0, 3, 7]), np.array([3, 6, 10]))
     assert len(set(h.tolist())) == 1 and bounds.tolist() == [0, 6, 6, 10]
+
+
+def test_prior_strength_follows_the_spread_of_hosts(spark):
+    """Hosts that are all alike trust the prior; hosts that are all good or all bad trust themselves."""
+    pages = lambda blocked: spark.range(400).selectExpr("concat('h', id % 20, '.example.org') as host", f"{blocked} as blocked")
+    alike = url_filter.reputations(pages("cast(id div 20 % 2 as int)")).collect()
+    split = url_filter.reputations(pages("cast(id % 2 as int)")).collect()
+    assert len(alike) == len(split) == 20
+    assert min(r.weight for r in alike) > 500 and max(r.weight for r in split) < 30
+    assert all(abs(r.share - int(r.host[1:].split(".")[0]) % 2) < 0.1 for r in split)

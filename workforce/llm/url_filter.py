@@ -46,25 +46,39 @@ def rule_of(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -
     return chosen
 
 
-def reputations(outcomes: DataFrame, strength: float = 8.0) -> DataFrame:
+def prior_strength(units: DataFrame, n: str, k: str) -> Column:
+    """How many pages the prior ``p`` of the ``units`` is worth, by the method of moments.
+
+    The more the shares ``k`` / ``n`` differ from ``p`` beyond chance, the less it is worth: from 1 to 1000 pages.
+    """
+    chance = F.col("p") * (1 - F.col("p"))
+    excess = F.sum((F.col(k) - F.col(n) * F.col("p")) ** 2 - F.col(n) * chance)
+    alike = F.try_divide(excess, F.sum(F.col(n) * (F.col(n) - 1) * chance))
+    bounded = F.least(F.greatest(F.coalesce(alike, F.lit(0.0)), F.lit(1 / 1001)), F.lit(0.5))
+    return units.select(1 / bounded - 1).scalar()
+
+
+def reputations(outcomes: DataFrame) -> DataFrame:
     """Posterior of the blocked share of each host.
 
-    ``outcomes`` holds ``host`` and ``blocked`` (0 or 1). Each level's prior counts as much as ``strength`` pages at the mean
-    of the level above. Returns ``host``, ``share`` and ``weight``, the mean and
+    ``outcomes`` holds ``host`` and ``blocked`` (0 or 1). Each level's prior has the mean
+    of the level above and a strength estimated from all its members. Returns ``host``, ``share`` and ``weight``, the mean and
     the pages it rests on.
     """
     hosts = outcomes.groupBy("host").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("k"))
     levels = hosts.withColumns({"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)})
-    shrunk = lambda k, n, prior: (k + strength * prior) / (n + strength)
+    shrunk = lambda k, n, strength: (F.col(k) + strength * F.col("p")) / (F.col(n) + strength)
     domains = levels.groupBy("suffix", "domain").agg(F.sum("n").alias("dn"), F.sum("k").alias("dk"))
     suffixes = domains.groupBy("suffix").agg(F.sum("dn").alias("sn"), F.sum("dk").alias("sk"))
     everywhere = Window.partitionBy()  # a row for each suffix
     mean = (F.sum("sk").over(everywhere) + 1) / (F.sum("sn").over(everywhere) + 2)
-    suffixes = suffixes.select("suffix", shrunk(F.col("sk"), F.col("sn"), mean).alias("p"))
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("dk"), F.col("dn"), F.col("p")).alias("p"))
-    return levels.join(domains, "domain").select(
-        "host", shrunk(F.col("k"), F.col("n"), F.col("p")).alias("share"), (F.col("n") + strength).alias("weight")
-    )
+    suffixes = suffixes.select("suffix", "sn", "sk", mean.alias("p"))
+    suffixes = suffixes.select("suffix", shrunk("sk", "sn", prior_strength(suffixes, "sn", "sk")).alias("p"))
+    domains = domains.join(suffixes, "suffix")
+    domains = domains.select("domain", shrunk("dk", "dn", prior_strength(domains, "dn", "dk")).alias("p"))
+    hosts = levels.join(domains, "domain")
+    strength = prior_strength(hosts, "n", "k")
+    return hosts.select("host", shrunk("k", "n", strength).alias("share"), (F.col("n") + strength).alias("weight"))
 
 
 def judge(
