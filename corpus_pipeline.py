@@ -30,9 +30,13 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
+    """Keep one document of each group of near copies, that with the smallest id.
+
+    Rows that repeat an id are one document, of which the least row stays.
+    """
     first = similar_groups(docs, percent, words).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(docs.columns)).alias("row"))
+    return rows.select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

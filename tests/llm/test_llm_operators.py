@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from workforce.llm import (
     components,
     embedding_dedup,
@@ -225,3 +226,14 @@ def test_prior_strength_follows_the_spread_of_hosts(spark):
     assert len(alike) == len(split) == 20
     assert min(r.weight for r in alike) > 500 and max(r.weight for r in split) < 30
     assert all(abs(r.share - int(r.host[1:].split(".")[0]) % 2) < 0.1 for r in split)
+
+
+def test_pipeline_keeps_one_row_of_a_repeated_document(spark, texts):
+    """A document that is delivered several times goes on as if it came once."""
+    rows = [(k, t, "en", "s", len(t)) for k, t in enumerate([*texts[:60], " ".join(texts[0].split()[:18])])]
+    once = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    again = once.where("doc_id in (3, 4, 60)")
+    kept = corpus_pipeline.drop_near_copies(spark, once.unionAll(again).unionAll(again), "")
+    assert sorted(kept.collect()) == sorted(once.collect())
+    passages = corpus_pipeline.drop_repeated_passages(spark, kept.where("doc_id > 0"), "")
+    assert sorted(passages.collect()) == sorted(once.where("doc_id > 0").collect())
