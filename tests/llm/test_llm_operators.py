@@ -171,6 +171,18 @@ def test_languages_and_quality_on_held_out_rows(spark, data_dir):
     assert np.mean([labels[r.doc_id] == r.predicted for r in held]) > 0.85
 
 
+@pytest.mark.parametrize("withheld", ["de", "fr"])
+def test_a_language_that_was_not_learned_is_rejected(spark, data_dir, withheld):
+    rows = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).where("lang is not null and text rlike '[a-z]'")
+    model = language_id.train_on_documents(rows.where(F.col("lang") != withheld))
+    held = rows.where(language_id.is_held_out())
+    truth = {r.doc_id: r.lang for r in held.select("doc_id", "lang").collect()}
+    accepted = {known: [] for known in (True, False)}
+    for r in language_id.identify(held, model).collect():
+        accepted[truth[r.doc_id] != withheld].append(r.accepted)
+    assert np.mean(accepted[False]) < 0.3 and np.mean(accepted[True]) > 0.98
+
+
 def test_models_without_training_rows(docs):
     none = docs.where("false").select(F.col("doc_id").alias("id"), "text", "lang", F.lit(1).alias("label"))
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(none)).collect()} == {"und"}

@@ -30,14 +30,19 @@ _CODES[[b for b in range(128) if not chr(b).isalpha()]] = BYTE_CODES[32]
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_rows`` bounds the texts that are learned from, shared out evenly among the languages."""
+    """``max_rows`` bounds the texts that are learned from, shared out evenly among the languages.
+
+    A text is accepted down to ``slack`` times the cosine that all but ``outliers`` of its language's texts reach.
+    With one language withheld from learning at a time, this rejects most of its texts and keeps those of the others.
+    """
 
     order: int = 3
     bits: int = 12
     centroids: int = 4
     max_rows: int = 6_000
     rounds: int = 8
-    slack: float = 0.25
+    slack: float = 0.4
+    outliers: float = 0.01
 
 
 @dataclass(frozen=True)
@@ -65,18 +70,26 @@ def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
 
 
+def lenience(sizes: np.ndarray) -> np.ndarray:
+    """The share of a full text's cosine that is expected of texts with so many n-grams."""
+    return np.minimum(np.sqrt(sizes / FULL_LENGTH), 1)
+
+
 def cluster(x: np.ndarray, s: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: centroids, and the least cosine among the members of each."""
+    """Spherical k-means: centroids, and the cosine of each text to the nearest."""
     centroids = x[:1]
     while len(centroids) < min(s.centroids, len(x)):  # the next start is the text farthest from the others
         centroids = np.vstack([centroids, x[np.argmin((x @ centroids.T).max(1))]])
     for _ in range(s.rounds):
         near = (x @ centroids.T).argmax(1)
         centroids = unit(np.array([x[near == c].sum(0) if (near == c).any() else centroids[c] for c in range(len(centroids))]))
-    cosine = x @ centroids.T
-    near = cosine.argmax(1)
-    least = np.array([cosine[near == c, c].min(initial=1.0) for c in range(len(centroids))])
-    return centroids.astype(np.float32), least
+    return centroids.astype(np.float32), (x @ centroids.T).max(1)
+
+
+def usual_least(cosine: np.ndarray, sizes: np.ndarray, s: Settings) -> float:
+    """The cosine, as of a full text, that all but the outliers reach; texts without n-grams don't count."""
+    some = sizes > 0
+    return min(float(np.quantile(cosine[some] / lenience(sizes[some]), s.outliers)), 1.0) if some.any() else 1.0
 
 
 def train(labelled: DataFrame, s: Settings = Settings()) -> Model:
@@ -105,13 +118,15 @@ def train(labelled: DataFrame, s: Settings = Settings()) -> Model:
             return
         x = np.frombuffer(b"".join(table["x"].to_pylist()), np.uint16).reshape(table.num_rows, -1).astype(np.float32)
         idf = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + 0.1
+        sizes = x.sum(1)
         x = unit(x * idf)
         lang = np.array(table["lang"].to_pylist(), object)
         for name in sorted(set(lang)):
-            vectors, least = cluster(x[lang == name], s)
+            vectors, cosine = cluster(x[lang == name], s)
+            least = usual_least(cosine, sizes[lang == name], s)
             k = len(vectors)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * k), pa.array([idf.tobytes()] * k, pa.binary()), pa.array([v.tobytes() for v in vectors], pa.binary()), pa.array(least.astype(float))],
+                [pa.array([name] * k), pa.array([idf.tobytes()] * k, pa.binary()), pa.array([v.tobytes() for v in vectors], pa.binary()), pa.array([least] * k)],
                 names=["lang", "idf", "vector", "least"],
             )
 
@@ -131,8 +146,8 @@ def identify(docs: DataFrame, model: Model, s: Settings = Settings(), id_col: st
     """The id column, ``lang_pred``, ``score`` and ``accepted`` for every row.
 
     ``lang_pred`` is the language of the nearest centroid and ``score`` its
-    cosine. ``accepted`` is false for texts farther from it than the texts it
-    was learned from, by a margin. Texts that are NULL or hold no letter are
+    cosine. ``accepted`` is false for texts farther from it than nearly all texts
+    its language was learned from, by a margin. Texts that are NULL or hold no letter are
     ``und`` with score 0, as is every text when nothing was learned.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
@@ -155,8 +170,7 @@ def identify(docs: DataFrame, model: Model, s: Settings = Settings(), id_col: st
                     best = dots.argmax(1)
                     near = np.where(lettered, best, near)
                     cosine = np.where(lettered, np.clip(dots[np.arange(len(best)), best], 0, 1), 0.0)
-                lenient = np.minimum(np.sqrt(sizes / FULL_LENGTH), 1)
-                accepted = lettered & (cosine >= np.append(m.limits, 1.0)[near] * lenient)
+                accepted = lettered & (cosine >= np.append(m.limits, 1.0)[near] * lenience(sizes))
                 columns = [batch.column(0).slice(first, end - first), pa.array(names[near], pa.string()), pa.array(cosine.astype(float)), pa.array(accepted)]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "lang_pred", "score", "accepted"])
 
