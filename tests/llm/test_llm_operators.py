@@ -200,6 +200,14 @@ def test_license_templates(spark):
     assert (got[6].n_words, got[6].n_base, got[6].first_word, got[6].last_word) == (6, 2, 1, 3)
 
 
+def test_long_license_templates_match(spark):
+    made_up = [f"term{k}" for k in range(450)]
+    template = " ".join([*made_up[:300], "<<" + " ".join(made_up[300:449]) + ">>", made_up[449]])
+    texts = [" ".join(["so", *made_up, "end"]), " ".join([*made_up[:300], made_up[449]]), " ".join(made_up[:449])]
+    got = by_id(license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), (), [("full", template)]))
+    assert [(got[k].labels, got[k].matched_words) for k in range(3)] == [(["full"], 450), (["full"], 301), ([], 0)]
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["https://A.Example.com/en/1?x", "http://www.example.com/en/", "ftp://x.net/es/#a", "nothing", None, "http://b.org?q=/x", "http://blocked.net/de/"]
     urls += ["http://blocked.net/fr/1"] * 40 + ["http://fine.net/de/1"] * 40

@@ -122,6 +122,7 @@ def scan(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata = [compile_template(*t) for t in templates]
+        most = max((len(a.steps) - 1 for a in automata), default=0)  # words in the longest possible match
         starts_with = np.array(sorted({h for a in automata for h in a.first}), np.uint64)
         wanted = [(hash_words([w.encode() for w in phrase.lower().split()], _FOLDED), label) for phrase, label in phrases]
         for batch in batches:
@@ -141,7 +142,7 @@ def scan(
                 matches: dict[int, list[tuple[int, str]]] = {}
                 for at in np.flatnonzero(np.isin(words, starts_with)).tolist() if len(starts_with) else []:
                     k = int(text_of[at])
-                    own = words[at : min(int(of_text[k + 1]), at + 200)].tolist()
+                    own = words[at : min(int(of_text[k + 1]), at + most)].tolist()
                     matches.setdefault(k, []).extend((n, a.label) for a in automata if own[0] in a.first and (n := a.longest(own, 0)))
                 for k in range(end - first):
                     base, more = places.get(k, []), matches.get(k, [])
