@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from workforce.plans import pipeline as P
 from workforce.plans.journal import Journal
+from workforce.sources.sinks import output_path, read_back, write_table
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +72,7 @@ def test_rerun_leaves_the_same_tables(spark, run, scratch):
     P.run_reports(spark, src, scratch)
     second = {r.output_table: r.row_count for r in P.written_counts(spark, scratch).collect()}
     assert first == second
-    a = P.comparable(spark.read.parquet(f"{scratch}/skill_statistics.parquet"))
+    a = spark.read.parquet(f"{scratch}/skill_statistics.parquet")
     assert a.schema.names == ["skill", "skill_count", "avg_salary_for_skill", "departments_using_skill"]
     assert P.journal_records(spark, scratch).orderBy(F.desc("seq")).first().operation == "save_outputs"
 
@@ -79,9 +80,28 @@ def test_rerun_leaves_the_same_tables(spark, run, scratch):
 def test_avro_round_trip(spark, run, scratch):
     src, _ = run
     P.run_reports(spark, src, scratch, fmt="avro")
-    rows = P.round_trip_check(spark, src, scratch, "avro").collect()
+    rows = P.round_trip_check(spark, scratch, "avro").collect()
     assert [r.output_table for r in rows] == P.REPORT_NAMES
     assert all(r.same_content for r in rows)
+    # one changed value, one row too many and one too few
+    change = {
+        "skill_statistics": lambda df: df.withColumn("skill_count", F.col("skill_count") + F.when(F.col("skill") == df.first().skill, 1).otherwise(0)),
+        "high_performers": lambda df: df.unionAll(df.limit(1)),
+        "login_patterns": lambda df: df.where(F.col(df.columns[0]) != df.first()[0]),
+    }
+    for name, changed in change.items():
+        path = output_path(scratch, name, "avro")
+        table = read_back(spark, path, "avro").toLocalIterator
+        rows = spark.createDataFrame(list(table()), read_back(spark, path, "avro").schema)
+        write_table(changed(rows), path, "avro")
+    assert {r.output_table for r in P.round_trip_check(spark, scratch, "avro").collect() if not r.same_content} == set(change)
+
+
+def test_checksum_tells_rows_apart(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "a int, b string, m map<string, int>").agg(P.content_checksum(spark.createDataFrame([], "a int, b string, m map<string, int>"))).first()[0]
+    one, two = (1, None, {"x": 1, "y": 2}), (None, "1", None)
+    assert table(one, two) == table(two, (1, None, {"y": 2, "x": 1}))
+    assert len({table(), table(one), table(one, one), table(one, two), table((None, "1", {})), table(two)}) == 6
 
 
 def test_quarantine_law(spark, data_dir, scratch):

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from workforce.operators.scan import running
@@ -115,43 +117,43 @@ def flag_top_k(
     """Flag the first ``k`` rows of the whole table in ``order``; every row is kept.
 
     A flag computed with ``row_number()`` over an unpartitioned window would
-    move the whole table into one task. Instead:
-
-    * the first ``k`` rows come from ``orderBy(...).limit(k)``, which Spark
-      runs as a per-partition top-k (``TakeOrderedAndProject``);
-    * their fingerprints (``identity``, equal exactly for identical copies)
-      are at most ``k`` rows, a size bound that holds by construction, so they
-      are broadcast and matched against the table;
-    * unmatched rows get ``false``; the copies of a matched row are collapsed
-      with partial aggregation and re-emitted with exactly as many ``true``
-      flags as the positions they hold among the first ``k``.
-
-    ``extra`` is a further condition a flagged row must meet. Ties that remain
-    after ``order`` are broken by the fingerprint, so the result is stable.
+    move the whole table into one task. Instead, the sort keys of the first
+    ``k + 1`` rows are looked up at once, with a per-partition top-k that reads only the
+    columns of ``order``. A row is then recognised by its keys while the
+    table is read, without a join.
+
+    If the last place is shared by several rows, ``identity`` (equal exactly for
+    identical copies) breaks the tie, so the result is stable. Only such rows are grouped
+    by it. ``extra`` is a further condition a flagged row must meet.
     """
-    keyed = df.withColumn("_fp", identity)
-    sort_cols = [key.order(F.col(f"_o{i}")) for i, key in enumerate(order)] + [F.col("_fp").asc()]
-    top = keyed.select("_fp", *[key.expr.alias(f"_o{i}") for i, key in enumerate(order)])
-    top = top.orderBy(*sort_cols).limit(k)
-    slots = top.groupBy("_fp").agg(F.count(F.lit(1)).alias("_slots"))
-    joined = keyed.join(F.broadcast(slots), on="_fp", how="left")
+    keys = [key.expr.alias(f"_o{i}") for i, key in enumerate(order)]
+    first = df.select(*keys).orderBy(*[key.order(F.col(f"_o{i}")) for i, key in enumerate(order)]).limit(k + 1).collect()
+    types = [f.dataType for f in df.select(*keys).schema.fields]
+
+    def among(rows: Sequence[Row]) -> Column:
+        found = F.lit(False)
+        for row in {repr(r): r for r in rows}.values():
+            same = [key.expr.eqNullSafe(F.lit(v).cast(t)) for key, v, t in zip(order, row, types)]
+            found = found | reduce(and_, same)
+        return found
+
     cond = F.lit(True) if extra is None else F.coalesce(extra, F.lit(False))
+    if len(first) <= k or repr(first[k]) != repr(first[k - 1]):
+        return df.withColumn(flag, among(first[:k]) & cond)
+    before = [row for row in first[:k] if repr(row) != repr(first[k])]
+    tied = among([first[k]])
+    rest = df.filter(~tied).withColumn(flag, among(before) & cond)
+    return rest.unionByName(_flag_tied(df.filter(tied), k - len(before), flag, identity, cond))
 
-    rest = joined.filter(F.col("_slots").isNull()).select(*df.columns, F.lit(False).alias(flag))
-    copies = (
-        joined.filter(F.col("_slots").isNotNull())
-        .groupBy("_fp")
-        .agg(
-            F.any_value(F.struct(*df.columns)).alias("_row"),
-            F.count(F.lit(1)).alias("_copies"),
-            F.max("_slots").alias("_slots"),
-        )
-    )
-    expanded = copies.select(
-        "_row", "_slots", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_i")
-    )
-    expanded = expanded.select("_row.*", ((F.col("_i") <= F.col("_slots")) & cond).alias(flag))
-    return rest.unionByName(expanded)
+
+def _flag_tied(df: DataFrame, k: int, flag: str, identity: Column, cond: Column) -> DataFrame:
+    """Flag ``k`` of the rows, the first by ``identity``, with copies collapsed and expanded again."""
+    keyed = df.withColumn("_fp", identity)
+    slots = keyed.select("_fp").orderBy("_fp").limit(k).groupBy("_fp").agg(F.count(F.lit(1)).alias("_slots"))
+    copies = keyed.groupBy("_fp").agg(F.any_value(F.struct(*df.columns)).alias("_row"), F.count(F.lit(1)).alias("_copies"))
+    copies = copies.join(F.broadcast(slots), "_fp", "left").fillna(0, "_slots")  # at most k rows
+    expanded = copies.select("_row", "_slots", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_i"))
+    return expanded.select("_row.*", "_i", "_slots").withColumn(flag, (F.col("_i") <= F.col("_slots")) & cond).drop("_i", "_slots")
 
 
 def first_k(df: DataFrame, order: Sequence[SortKey], k: int, identity: Column) -> DataFrame:

@@ -269,8 +269,11 @@ def senior_employees(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFr
     )
 
 
-def mentor_pairs(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
-    """Each department's top contributor (above 25 projects, lowest id on ties) with its underperformers."""
+def mentor_pairs(employees: DataFrame, cohorts: Cohorts = COHORTS, broadcast_limit: int = 100_000) -> DataFrame:
+    """Each department's top contributor (above 25 projects, lowest id on ties) with its underperformers.
+
+    Up to ``broadcast_limit`` mentors are sent to all executors, so that the employees stay where they are read.
+    """
     rows = complete(employees).withColumn("department", department()).filter(F.col("department").isNotNull())
     mentors = (
         rows.filter(F.col("projects_completed").isNotNull())
@@ -280,6 +283,7 @@ def mentor_pairs(employees: DataFrame, cohorts: Cohorts = COHORTS) -> DataFrame:
         .select(F.col("department").alias("mentor_department"), (-F.col("m.neg_id")).alias("mentor_id"))
     )
     mentees = underperforming(rows, cohorts).select("department", F.col("id").alias("mentee_id"))
+    mentors = broadcast_if_small(mentors, broadcast_limit)
     pairs = mentees.join(mentors, mentees["department"] == mentors["mentor_department"])
     return (
         pairs.filter(F.col("mentee_id") != F.col("mentor_id"))

@@ -4,11 +4,13 @@ Shape of a run (each stage journaled in this order):
 
 1. ``read_input_data`` and ``data_quality_checks``: one aggregate over the
    input gives the row count, NULL fractions and the complete-row count.
-2. ``basic_transformations``: complete rows enriched once and persisted,
-   because all eight reports read them.
-3. The report stages write their tables; row counts for the journal are
-   observed during the writes (``DataFrame.observe``), so no extra count
-   action re-reads anything.
+2. The report stages write their tables. Nothing is cached: each report is its
+   own scan that reads only the columns it needs and filters while reading, and
+   enriching a row costs less than storing it. ``basic_transformations`` (complete,
+   enriched rows) succeeds once a table made from them is written.
+3. Row counts for the journal and a checksum of each table's rows are
+   observed during the writes (``DataFrame.observe``), so no extra action
+   re-reads anything, and the files can be verified at any later time.
 4. ``save_outputs`` and then the journal. A journal ending in
    ``save_outputs`` success therefore marks a complete set of tables.
 
@@ -22,13 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
+from workforce.functions.columns import sortable_map
 from workforce.operators import quality
 from workforce.plans import employees as E
-from workforce.plans.journal import Journal, read_journal
+from workforce.plans.journal import SUCCESS, Journal, read_journal
 from workforce.schema import EMPLOYEE_SCHEMA, conform
 from workforce.sources.sinks import output_path, read_back, write_table
 
@@ -100,20 +103,33 @@ def report_specs(include_rankings: bool = False) -> list[tuple[str, str, Callabl
     return REPORTS + ([RANKINGS] if include_rankings else [])
 
 
-def build_reports(base: DataFrame, include_rankings: bool = False) -> dict[str, DataFrame]:
-    """The report tables (eight, or nine with the salary rankings) from the complete, enriched rows."""
-    return {name: build(base) for name, _, build in report_specs(include_rankings)}
+def build_reports(employees: DataFrame, include_rankings: bool = False) -> dict[str, DataFrame]:
+    """The report tables (eight, or nine with the salary rankings) of an employee snapshot."""
+    return {name: build(employees) for name, _, build in report_specs(include_rankings)}
 
 
-def _write_observed(df: DataFrame, name: str, path: str, fmt: str) -> dict[str, int]:
-    """Write one table and return the row counts observed while writing it."""
+def content_checksum(df: DataFrame) -> Column:
+    """An aggregate that is equal for two tables with the same rows in any order, and practically only for them.
+
+    It sums up two independent 64-bit hashes of every row. Map entries count in any order; a
+    repeated row counts each time.
+    """
+    row = [sortable_map(f.name) if isinstance(f.dataType, MapType) else F.col(f.name) for f in df.schema.fields]
+    # NULL leaves a hash as it is, so each column's NULL is hashed as a value of its own
+    row = [part for c in row for part in (c, c.isNull())]
+    sums = [F.coalesce(F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(20,0)")), F.lit(0)).cast("string") for seed in (1, 2)]
+    return F.concat_ws(" ", *sums)
+
+
+def _write_observed(df: DataFrame, name: str, path: str, fmt: str) -> dict[str, int | str]:
+    """Write one table and return the row counts and the checksum observed while writing it."""
     obs = Observation(name)
-    measures = [F.count(F.lit(1)).alias("rows")]
+    measures = [F.count(F.lit(1)).alias("rows"), content_checksum(df).alias("checksum")]
     if name == "employee_with_mentor_flags":
         measures.append(F.count_if(F.col("is_senior_employee")).alias("senior"))
     write_table(df.observe(obs, *measures), path, fmt)
     got = obs.get
-    out = {name: got["rows"]}
+    out = {name: got["rows"], f"{name}.checksum": got["checksum"]}
     if "senior" in got:
         out[f"{name}.senior"] = got["senior"]
     return out
@@ -151,10 +167,12 @@ def write_reports(
                 continue
             except Exception as err:
                 outcomes[name] = err
-    observed: dict[str, int] = {}
+    observed: dict[str, int | str] = {}
     for name, result in outcomes.items():
         if not isinstance(result, Exception):
             observed.update(result)
+    if observed:
+        journal.log("basic_transformations", "success")
     for stage in STAGE_ORDER:
         names = [n for n, st, _ in specs if st == stage]
         errors = [outcomes[n] for n in names if isinstance(outcomes.get(n), Exception)]
@@ -165,7 +183,8 @@ def write_reports(
         if not all(n in outcomes for n in names):
             continue
         metrics = {m: observed[src] for m, src in STAGE_METRICS.get(stage, {}).items() if src in observed}
-        journal.log(stage, "success", metrics, {"outputs": ",".join(names)} if names else None)
+        checksums = {f"checksum.{n}": observed[f"{n}.checksum"] for n in names}
+        journal.log(stage, "success", metrics, {"outputs": ",".join(names), **checksums} if names else None)
     journal.log("save_outputs", "success", {"total_outputs": len(paths)}, {"output_path": root})
     return paths
 
@@ -190,23 +209,17 @@ def run_reports(
     """
     journal = Journal()
     root = output_root.rstrip("/")
-    base = None
     try:
         raw = read_input(spark, input_path, journal)
         profile_input(raw, journal, input_path)
-        with journal.stage("basic_transformations"):
-            base = E.complete_enriched(raw).persist(StorageLevel.MEMORY_AND_DISK)
         journal.write_unfinished(spark, f"{root}/{JOURNAL_NAME}", "save_outputs")
-        paths = write_reports(build_reports(base, include_rankings), root, fmt, journal, parallelism)
+        paths = write_reports(build_reports(raw, include_rankings), root, fmt, journal, parallelism)
     except BaseException as err:
         try:
             journal.write(spark, f"{root}/{JOURNAL_NAME}", f"{root}/{HISTORY_NAME}")
         except Exception as unwritten:
             err.add_note(f"The journal could not be written either: {unwritten}")
         raise
-    finally:
-        if base is not None:
-            base.unpersist()
     journal.write(spark, f"{root}/{JOURNAL_NAME}", f"{root}/{HISTORY_NAME}")
     return paths
 
@@ -225,48 +238,24 @@ def written_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> Data
     return out
 
 
-def comparable(df: DataFrame) -> DataFrame:
-    """Maps as sorted entry arrays, so tables can be compared as multisets."""
-    from pyspark.sql.types import MapType
-
-    return df.select(
-        [F.array_sort(F.map_entries(f.name)).alias(f.name) if isinstance(f.dataType, MapType) else F.col(f.name) for f in df.schema.fields]
-    )
+def round_trip_check(spark: SparkSession, root: str, fmt: str) -> DataFrame:
+    """Per report table: rows read back, and whether they are the rows that were written.
 
-
-def round_trip_check(spark: SparkSession, input_path: str, root: str, fmt: str) -> DataFrame:
-    """Per report table: rows read back and whether they equal the report's rows as a multiset."""
-    base = E.complete_enriched(conform(spark.read.parquet(input_path), EMPLOYEE_SCHEMA))
-    expected = build_reports(base)
+    The written rows are known by the checksums that the run left in its journal, so no report is computed again.
+    """
+    details = journal_records(spark, root).where(F.col("status") == SUCCESS).select(F.explode("details"))
+    written = {r.key.removeprefix("checksum."): r.value for r in details.where("key like 'checksum.%'").collect()}
     frames = []
     for name in REPORT_NAMES:
         back = read_back(spark, output_path(root, name, fmt), fmt)
-        want = comparable(expected[name])
-        got = comparable(_like(back, expected[name]))
-        diff = got.exceptAll(want).unionByName(want.exceptAll(got))
-        row_count = back.select(F.count(F.lit(1))).scalar()
-        frames.append(
-            diff.agg((F.count(F.lit(1)) == 0).alias("same_content")).select(
-                F.lit(name).alias("output_table"), row_count.alias("row_count"), "same_content"
-            )
-        )
+        same = content_checksum(back).eqNullSafe(F.lit(written.get(name)))
+        frames.append(back.agg(F.lit(name).alias("output_table"), F.count(F.lit(1)).alias("row_count"), same.alias("same_content")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def _like(df: DataFrame, template: DataFrame) -> DataFrame:
-    """``df`` with the columns of ``template``, cast where a type differs beyond nullability."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
-        [
-            F.col(f.name) if types[f.name].simpleString() == f.dataType.simpleString() else F.col(f.name).cast(f.dataType)
-            for f in template.schema.fields
-        ]
-    )
-
-
 def journal_records(spark: SparkSession, root: str) -> DataFrame:
     """The journal saved under an output root."""
     return read_journal(spark, f"{root.rstrip('/')}/{JOURNAL_NAME}")
@@ -327,7 +316,7 @@ def employee_reports_avro_job(spark: SparkSession, root: str) -> DataFrame:
 
     out = fresh_folder(spark, "employee_reports_avro")
     run_reports(spark, f"{root}/employees.parquet", out, fmt="avro")
-    return round_trip_check(spark, f"{root}/employees.parquet", out, "avro")
+    return round_trip_check(spark, out, "avro")
 
 
 def read_employees_typed_job(spark: SparkSession, root: str) -> DataFrame:
