@@ -19,12 +19,15 @@ from workforce.llm.substring_dedup import remove_repeats
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the fixed rules or are outliers of their language and source."""
+    """Drop documents that fail the fixed rules or are outliers of their language and source.
+
+    NULL and empty texts fail the rules; documents without an id can't be told apart and go.
+    """
     return docs.join(judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language."""
+    """Drop documents in no known language, those without any letter included."""
     known = identify(docs, train_on_documents(docs)).where("accepted").select("doc_id")
     return docs.join(known, "doc_id", "left_semi").select(docs.columns)
 
@@ -40,10 +43,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, words: i
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur in several places out of the texts; texts without anything else go."""
+    """Cut passages that occur in several places out of the texts; texts without anything else go.
+
+    ``n_chars`` is counted anew; all other columns stay as they are. Every id is expected once.
+    """
     cut = remove_repeats(docs, whole_characters=True).where("length(kept) > 0")
-    text = F.col("kept").cast("string")
-    kept = docs.select("doc_id", "lang", "source").join(cut.select("doc_id", text.alias("text")), "doc_id")
+    cut = cut.select("doc_id", F.col("kept").cast("string").alias("text"))
+    kept = docs.drop("text", "n_chars").join(cut, "doc_id")
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
