@@ -171,7 +171,7 @@ def test_languages_and_quality_on_held_out_rows(spark, data_dir):
     assert np.mean([labels[r.doc_id] == r.predicted for r in held]) > 0.85
 
 
-@pytest.mark.parametrize("withheld", ["de", "fr"])
+@pytest.mark.parametrize("withheld", ["de", "en", "es", "fr"])
 def test_a_language_that_was_not_learned_is_rejected(spark, data_dir, withheld):
     rows = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).where("lang is not null and text rlike '[a-z]'")
     model = language_id.train_on_documents(rows.where(F.col("lang") != withheld))
@@ -183,6 +183,10 @@ def test_a_language_that_was_not_learned_is_rejected(spark, data_dir, withheld):
     assert np.mean(accepted[False]) < 0.3 and np.mean(accepted[True]) > 0.98
 
 
+def test_only_letters_count_as_letters():
+    assert [language_id.has_letter(t) for t in (None, "", "² ½ ① 12_", "½ a", "ß", "語", "x" * 2_000_000)] == [False] * 3 + [True] * 4
+
+
 def test_models_without_training_rows(docs):
     none = docs.where("false").select(F.col("doc_id").alias("id"), "text", "lang", F.lit(1).alias("label"))
     assert {r.lang_pred for r in language_id.identify(docs, language_id.train(none)).collect()} == {"und"}
@@ -248,6 +252,20 @@ def test_prior_strength_follows_the_spread_of_hosts(spark):
     assert all(abs(r.share - int(r.host[1:].split(".")[0]) % 2) < 0.1 for r in split)
 
 
+def test_pipeline_stages_on_odd_rows(spark, texts):
+    """NULLs in any column, empty and very long texts, repeated rows and a further column pass through every stage."""
+    rows = [(k, t, "en" if k % 5 else None, "s" if k % 7 else None, len(t or ""), f"extra {k}") for k, t in enumerate([*texts, texts[3] + " more" * 400_000])]
+    rows += [rows[1], rows[2], rows[2], (None, texts[4], "en", "s", 1, None), (None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, id string").repartition(3)
+    ids = {r[0] for r in rows}
+    for table in (docs, docs.where("doc_id < 0")):
+        for name, stage in corpus_pipeline.STAGES:
+            kept = stage(spark, table, "").collect()
+            assert {r.doc_id for r in kept} <= ids and bool(kept) == (table is docs), name
+            if name != "packing":
+                assert list(stage(spark, table.limit(0), "").columns) == docs.columns, name
+
+
 def test_pipeline_keeps_one_row_of_a_repeated_document(spark, texts):
     """A document that is delivered several times goes on as if it came once."""
     rows = [(k, t, "en", "s", len(t)) for k, t in enumerate([*texts[:60], " ".join(texts[0].split()[:18])])]

@@ -22,7 +22,7 @@ from workforce.llm.byte_text import BYTE_CODES, RangeHashes, fold_ascii, mix, sl
 UNKNOWN = "und"
 #: Texts with fewer n-grams lie farther from any centroid, and are accepted farther from it.
 FULL_LENGTH = 1000
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 # Everything in ASCII but letters counts as a space between words.
 _CODES = fold_ascii()
 _CODES[[b for b in range(128) if not chr(b).isalpha()]] = BYTE_CODES[32]
@@ -32,6 +32,8 @@ _CODES[[b for b in range(128) if not chr(b).isalpha()]] = BYTE_CODES[32]
 class Settings:
     """``max_rows`` bounds the texts that are learned from, shared out evenly among the languages.
 
+    A centroid needs at least ``least_share`` of its language's texts.
+
     A text is accepted down to ``slack`` times the cosine that all but ``outliers`` of its language's texts reach.
     With one language withheld from learning at a time, this rejects most of its texts and keeps those of the others.
     """
@@ -40,8 +42,9 @@ class Settings:
     bits: int = 12
     centroids: int = 4
     max_rows: int = 6_000
+    least_share: float = 0.05
     rounds: int = 8
-    slack: float = 0.4
+    slack: float = 0.5
     outliers: float = 0.01
 
 
@@ -66,6 +69,11 @@ def counts(column: pa.Array, s: Settings) -> Iterator[tuple[int, int, np.ndarray
         yield first, end, out
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter; digits and fractions such as ² or ½ are none."""
+    return any(m[0].isalpha() for m in _WORD_CHARACTER.finditer(text or ""))
+
+
 def unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
 
@@ -76,13 +84,17 @@ def lenience(sizes: np.ndarray) -> np.ndarray:
 
 
 def cluster(x: np.ndarray, s: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: centroids, and the cosine of each text to the nearest."""
-    centroids = x[:1]
-    while len(centroids) < min(s.centroids, len(x)):  # the next start is the text farthest from the others
-        centroids = np.vstack([centroids, x[np.argmin((x @ centroids.T).max(1))]])
+    """Spherical k-means: centroids, and the cosine of each text to the nearest.
+
+    The first texts are the starts; texts come in random order. A centroid that few texts
+    belong to is dropped, since these may be in another language than their label says.
+    """
+    centroids = x[: s.centroids]
     for _ in range(s.rounds):
         near = (x @ centroids.T).argmax(1)
         centroids = unit(np.array([x[near == c].sum(0) if (near == c).any() else centroids[c] for c in range(len(centroids))]))
+    held = np.bincount((x @ centroids.T).argmax(1), minlength=len(centroids))
+    centroids = centroids[held >= min(s.least_share * len(x), held.max())]
     return centroids.astype(np.float32), (x @ centroids.T).max(1)
 
 
@@ -131,7 +143,7 @@ def train(labelled: DataFrame, s: Settings = Settings()) -> Model:
             )
 
     features = drawn.select("text", "lang", "place").mapInArrow(run, "lang string, place bigint, x binary")
-    found = features.coalesce(1).sortWithinPartitions("lang", "place", "x").mapInArrow(fit, "lang string, idf binary, vector binary, least double").collect()
+    found = features.repartition(1).sortWithinPartitions("lang", "place", "x").mapInArrow(fit, "lang string, idf binary, vector binary, least double").collect()
     if not found:
         return Model([], np.ones(1 << s.bits, np.float32), np.zeros((0, 1 << s.bits), np.float32), np.zeros(0))
     return Model(
@@ -148,7 +160,8 @@ def identify(docs: DataFrame, model: Model, s: Settings = Settings(), id_col: st
     ``lang_pred`` is the language of the nearest centroid and ``score`` its
     cosine. ``accepted`` is false for texts farther from it than nearly all texts
     its language was learned from, by a margin. Texts that are NULL or hold no letter are
-    ``und`` with score 0, as is every text when nothing was learned.
+    ``und`` with score 0, as is every text when nothing was learned. Repeated rows and
+    NULL ids are kept, other columns ignored; an empty table gives an empty table.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -160,7 +173,7 @@ def identify(docs: DataFrame, model: Model, s: Settings = Settings(), id_col: st
         for batch in batches:
             texts = batch.column(1)
             for first, end, x in counts(texts, s):
-                lettered = np.array([bool(t and _LETTER.search(t)) for t in texts.slice(first, end - first).to_pylist()])
+                lettered = np.array([has_letter(t) for t in texts.slice(first, end - first).to_pylist()])
                 sizes = x.sum(1)
                 near, cosine = np.full(end - first, len(names) - 1), np.zeros(end - first)
                 if m.languages:
