@@ -161,6 +161,17 @@ def test_outliers_are_rejected(spark, texts):
     assert [k for k, r in got.items() if not r.kept] == [99]
 
 
+def test_a_cluster_of_outliers_is_rejected(spark):
+    """A fifth of a group lies close together, far from the rest, and along the widest feature."""
+    r = np.random.default_rng(2)
+    usual, odd = r.normal(0, (1, 0.1), (800, 2)), r.normal((1, 3), 0.05, (200, 2))
+    rows = [(k, float(x), float(y), g) for g in "ab" for k, (x, y) in enumerate(np.vstack([usual, odd]))]
+    df = spark.createDataFrame(rows, "id long, x double, y double, g string")
+    far = quality_rules.robust_distances(df, {"x": 0.05, "y": 0.05}, ["g"])
+    got = {(r.g, r.id): r.distance for r in far.collect()}
+    assert len(got) == 2000 and min(d for (_, k), d in got.items() if k >= 800) > 60 > np.quantile([d for (_, k), d in got.items() if k < 800], 0.999)
+
+
 def test_languages_and_quality_on_held_out_rows(spark, data_dir):
     root = str(data_dir / "sf0.01")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang").collect()}

@@ -10,6 +10,8 @@ rejected. Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,23 +87,34 @@ def robust_distances(df: DataFrame, features: dict[str, float], groups: Sequence
 
     ``features`` maps columns to their least standard deviation, so that a
     feature that is constant within a group doesn't make the covariance singular.
-    The first centre is the median; each step then refits centre and covariance
-    to the ``share`` of rows that were closest. Rows should be cheap to read
-    again, since every step does. Group columns must not be NULL.
+    There are two starts from the median: one scales each feature by its spread within the
+    group, the other by its least deviation, so that a feature spread out by many outliers
+    doesn't hide them. Each step refits centre and covariance to the ``share`` of
+    rows that were closest, and the start that ends with the smaller determinant is kept. Rows should be cheap to read
+    again, since every step does. Group columns must not be NULL. What is known of each group is
+    written first, so that Spark sees how small it is and doesn't move the rows of a large group into one task.
     """
     names = list(features)
     groups = list(groups)
     q = lambda c, p: F.percentile_approx(c, p, 1000)
     start = df.groupBy(*groups).agg(*[q(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_{c}") for c in names])
-    at = df.join(start, groups)
-    parts = [((F.col(c) - F.col(f"_{c}")[1]) / ((F.col(f"_{c}")[2] - F.col(f"_{c}")[0]) / 1.349 + least)) ** 2 for c, least in features.items()]
-    measured = at.select(*df.columns, sum(parts[1:], parts[0]).alias("distance"))
-    for _ in range(steps):
-        limits = measured.groupBy(*groups).agg(q("distance", share).alias("_limit"))
-        near = measured.join(limits, groups).where(F.col("distance") <= F.col("_limit"))
-        fits = stored(_factors(near, features, groups), "robust-fit")
-        measured = _mahalanobis(df, fits, names, groups)
-    middle = measured.groupBy(*groups).agg(q("distance", 0.5).alias("_middle"))
+    at = df.join(stored(start, "robust-start"), groups)
+    spread = lambda c: (F.col(f"_{c}")[2] - F.col(f"_{c}")[0]) / 1.349
+    ends = []
+    for scale in (spread, lambda c: F.lit(0.0)):
+        parts = [((F.col(c) - F.col(f"_{c}")[1]) / (scale(c) + least)) ** 2 for c, least in features.items()]
+        measured = at.select(*df.columns, sum(parts[1:], parts[0]).alias("distance"))
+        for _ in range(steps):
+            limits = stored(measured.groupBy(*groups).agg(q("distance", share).alias("_limit")), "robust-limit")
+            near = measured.join(limits, groups).where(F.col("distance") <= F.col("_limit"))
+            fits = stored(_factors(near, features, groups), "robust-fit")
+            measured = _mahalanobis(df, fits, names, groups)
+        ends.append(fits.withColumn("_start", F.lit(len(ends))))
+    determinant = reduce(mul, [F.col(f"_l{i}_{i}") for i in range(len(names))])
+    both = ends[0].unionAll(ends[1]).withColumn("_determinant", determinant)
+    best = both.groupBy(*groups).agg(F.min_by(F.struct(*fits.columns), F.struct("_determinant", "_start")).alias("_fit"))
+    measured = _mahalanobis(df, stored(best.select("_fit.*"), "robust-fit"), names, groups)
+    middle = stored(measured.groupBy(*groups).agg(q("distance", 0.5).alias("_middle")), "robust-middle")
     scale = F.greatest(F.col("_middle") / _MEDIANS[len(names) - 1], F.lit(1.0))
     return measured.join(middle, groups).select(*df.columns, (F.col("distance") / scale).alias("distance"))
 
