@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -108,8 +107,3 @@ def read_journal(spark: SparkSession, path: str) -> DataFrame:
 def journal_view(journal: DataFrame) -> DataFrame:
     """seq, operation, status and metrics of each record."""
     return journal.select("seq", "operation", "status", "metrics")
-
-
-def metrics_of(journal: DataFrame, operation: str) -> DataFrame:
-    """The metrics of one operation as (key, value) rows."""
-    return journal.filter(F.col("operation") == operation).select(F.explode("metrics"))

@@ -1,4 +1,4 @@
-"""Writers: one table, a named set of tables, and read-back helpers.
+"""Writers for one table, and read-back helpers.
 
 Writes replace what was at the target path. Avro needs the ``spark-avro``
 module; when its short name is not registered the file format class that
@@ -7,7 +7,7 @@ ships with it is used instead.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,22 +56,3 @@ def write_table(
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return _with_format(fmt, lambda name: spark.read.format(name).load(path))
-
-
-def write_outputs(
-    tables: Mapping[str, DataFrame],
-    root: str,
-    fmt: str = "parquet",
-    partition_by: Mapping[str, Sequence[str]] | None = None,
-) -> dict[str, str]:
-    """Write each named table to ``<root>/<name>.<ext>`` in sequence.
-
-    The set is not written atomically; callers that need a completion marker
-    write it after this returns (see ``workforce.plans.pipeline``).
-    """
-    paths = {}
-    for name, df in tables.items():
-        path = output_path(root, name, fmt)
-        write_table(df, path, fmt, (partition_by or {}).get(name))
-        paths[name] = path
-    return paths
