@@ -122,6 +122,18 @@ def test_similar_groups_equal_brute_force(docs, texts, percent, width):
     assert [(got[k].n_shingles, got[k].component_id) for k in range(len(sets))] == [(len(s), c) for s, c in zip(sets, label)]
 
 
+def test_similar_groups_of_long_and_short_variants(spark):
+    """Variants around the length from which groups of variants are merged, none alike enough to more than its neighbours."""
+    words = [f"w{k}" for k in range(80)]
+    texts = [" ".join(words[:n]) for n in range(20, 60)] * 2 + [" ".join(words[40:n]) for n in range(70, 80)]
+    rows = [(k, t) for k, t in enumerate(texts)]
+    got = by_id(jaccard_join.similar_groups(spark.createDataFrame(rows + rows[:5], "doc_id long, text string")))
+    shingles = [len(t.split()) - 2 for t in texts]
+    assert [got[k].n_shingles for k in range(len(texts))] == shingles
+    assert [got[k].component_id for k in range(80)] == [0] * 80
+    assert [got[k].component_id for k in range(80, 90)] == [80] * 10
+
+
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
     r = np.random.default_rng(3)
