@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from workforce.operators.ranking import SortKey, first_k, flag_top_k, group_standing, top_n_per_group
+from workforce.operators.ranking import SortKey, first_k, flag_top_k, group_standing, lower_quantiles, top_n_per_group
 from workforce.operators.scan import running
 from plan_text import physical_plan
 
@@ -102,3 +102,13 @@ def test_running_mixes_directions_in_one_pass(events):
         F.min("v").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
     )
     assert sorted(map(tuple, got.select("id", "before", "after").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lower_quantiles_equal_spark_quantiles(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, null, id % 2) g", "cast(pmod(hash(id), 97) * 131.5 - 4000 as float) v")
+    rows = rows.unionAll(spark.sql("select 7L, cast(1e30 as float)"))
+    got = lower_quantiles(rows, ["g"], "v", {"q1": 0.25, "q2": 0.5, "q9": 0.9}, bucket_width=500)
+    disc = lambda p: f"cast(percentile_disc({p}) within group (order by v) as float)"
+    want = rows.groupBy("g").agg(*[F.expr(disc(p)) for p in (0.25, 0.5, 0.9)])
+    key = lambda r: str(r[0])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -47,6 +47,30 @@ def top_n_per_group(
     return df.withColumn(rank_name, rank_fn().over(w)).filter(F.col(rank_name) <= n)
 
 
+def value_bucket(value: str, width: float) -> Column:
+    """A non-decreasing bucket number for a numeric column; extreme values are clamped to fit a long."""
+    clamped = F.least(F.greatest(F.col(value).cast("double"), F.lit(-1e15)), F.lit(1e15))
+    return F.floor(clamped / F.lit(float(width))).cast("long")
+
+
+def lower_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float], bucket_width: float = 1000.0
+) -> DataFrame:
+    """Exact quantiles per group: the smallest value with at least the given share of the group at or below it.
+
+    Returns the ``by`` columns (NULL is a group of its own) and one column for each entry of ``shares``.
+    Rows are counted per value and the counts summed along the values with
+    ``running``, so no task holds all values of a group. ``value`` must be
+    non-NULL and not NaN.
+    """
+    counts = df.groupBy(F.struct(*by).alias("_key"), value).agg(F.count(F.lit(1)).alias("_n"))
+    sums = {"_upto": ("sum", F.col("_n")), "_above": ("sum", F.col("_n"), "following", False)}
+    placed = running(counts, by=["_key"], order=[F.col(value).asc()], bucket=value_bucket(value, bucket_width), values=sums)
+    rows = F.col("_upto") + F.coalesce("_above", F.lit(0))
+    found = [F.min(F.when(F.col("_upto") >= F.lit(share) * rows, F.col(value))).alias(name) for name, share in shares.items()]
+    return placed.groupBy("_key").agg(*found).select("_key.*", *shares)
+
+
 def group_standing(
     df: DataFrame,
     group: str,
@@ -76,14 +100,11 @@ def group_standing(
         .withColumn("_gk", F.coalesce(F.col(group).cast("string"), F.lit("")))
         .withColumn("_gnull", F.col(group).isNull())
     )
-    # Any non-decreasing bucket is correct; clamping keeps extreme values from overflowing a long.
-    clamped = F.least(F.greatest(F.col(value).cast("double"), F.lit(-1e15)), F.lit(1e15))
-    bucket = (-F.floor(clamped / F.lit(float(bucket_width)))).cast("long")
     higher = running(
         counts,
         by=["_gk", "_gnull"],
         order=[F.col(value).desc()],
-        bucket=bucket,
+        bucket=-value_bucket(value, bucket_width),
         values={"_above": ("sum", F.col("_n"))},
         direction="preceding",
         inclusive=False,

@@ -455,20 +455,23 @@ def top_earners_per_department(employees: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def lower_median(c: str) -> Column:
-    """Smallest value with at least half of the group's rows at or below it (exact)."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {c})")
-
-
 def level_salary_stats(flattened: DataFrame) -> DataFrame:
     """Salary count, mean, minimum, lower median and maximum per parsed level."""
-    return flattened.groupBy("level").agg(
+    stats = flattened.groupBy("level").agg(
         F.count(F.lit(1)).alias("employee_count"),
         F.avg("salary").alias("avg_salary"),
         F.min("salary").alias("min_salary"),
-        lower_median("salary").cast("float").alias("median_salary"),
         F.max("salary").alias("max_salary"),
     )
+    medians = ranking.lower_quantiles(flattened, ["level"], "salary", {"median_salary": 0.5}).withColumnRenamed("level", "_l")
+    joined = stats.join(medians, stats["level"].eqNullSafe(medians["_l"]))
+    return joined.select("level", "employee_count", "avg_salary", "min_salary", "median_salary", "max_salary")
+
+
+def peer_quantiles(rows: DataFrame, shares: dict[str, float], broadcast_limit: int = 100_000) -> DataFrame:
+    """``rows`` with salary quantiles of their department and level, sent to the rows while there are few groups."""
+    found = ranking.lower_quantiles(rows, ["dept", "level"], "salary", shares)
+    return rows.join(broadcast_if_small(found, broadcast_limit), ["dept", "level"])
 
 
 def salary_vs_level_median(flattened: DataFrame) -> DataFrame:
@@ -476,10 +479,7 @@ def salary_vs_level_median(flattened: DataFrame) -> DataFrame:
     rows = flattened.filter(F.col("dept").isNotNull() & F.col("level").isNotNull()).select(
         "id", "dept", "level", "salary"
     )
-    medians = rows.groupBy(F.col("dept").alias("_d"), F.col("level").alias("_l")).agg(
-        lower_median("salary").cast("float").alias("level_median")
-    )
-    joined = rows.join(medians, (rows["dept"] == medians["_d"]) & (rows["level"] == medians["_l"]))
+    joined = peer_quantiles(rows, {"level_median": 0.5})
     return joined.select(
         "id",
         "dept",
@@ -499,14 +499,10 @@ def salary_band_outliers(flattened: DataFrame, fence: float = 1.5) -> DataFrame:
     no part.
     """
     rows = flattened.filter(F.col("dept").isNotNull() & F.col("level").isNotNull()).select("id", "dept", "level", "salary")
-    bands = rows.groupBy(F.col("dept").alias("_d"), F.col("level").alias("_l")).agg(
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY salary)").cast("double").alias("q1"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY salary)").cast("double").alias("q3"),
-    )
-    iqr = F.col("q3") - F.col("q1")
-    low, high = F.col("q1") - F.lit(fence) * iqr, F.col("q3") + F.lit(fence) * iqr
-    joined = rows.join(bands, (rows["dept"] == bands["_d"]) & (rows["level"] == bands["_l"]))
-    out = joined.filter((F.col("salary") < low) | (F.col("salary") > high))
+    bands = peer_quantiles(rows, {"first": 0.25, "third": 0.75})
+    q1, q3 = F.col("first").cast("double"), F.col("third").cast("double")
+    low, high = q1 - F.lit(fence) * (q3 - q1), q3 + F.lit(fence) * (q3 - q1)
+    out = bands.filter((F.col("salary") < low) | (F.col("salary") > high))
     return out.select("id", "dept", "level", "salary", low.alias("lower_fence"), high.alias("upper_fence"))
 
 
