@@ -28,14 +28,12 @@ from pyspark.sql import functions as F
 
 from workforce.llm.byte_text import RangeHashes, mix, slices
 from workforce.llm.storage import stored
-from workforce.operators.joins import broadcast_if_small
+from workforce.operators.joins import mark_possible, possible_matches
 
 #: Bytes of the hash that chooses positions, and of the first rank.
 CHOOSING, FIRST = 32, 64
 #: Consecutive strings in a block.
 BLOCK = 16
-#: Up to so many ranks or ids are sent to all executors; beyond it Spark joins by shuffle.
-BROADCAST_ROWS = 4_000_000
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,20 +119,20 @@ def blocks_of(docs: DataFrame, edges: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=names)
 
     by_text = edges.groupBy("id").agg(F.collect_list(F.struct("begin", "n", "ahead", "rank", "alone")).alias("edges"))
-    chosen = with_ids(docs, edges).join(by_text, "id").select("id", "text", "edges")
+    chosen = possible_matches(docs, edges, ["id"]).join(by_text, "id").select("id", "text", "edges")
     return chosen.mapInArrow(run, "id bigint, start bigint, rank bigint, core bigint, whole bigint, alone boolean, strings array<bigint>")
 
 
-def with_ids(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents that ``rows`` name, or with ``left_anti`` the others."""
-    return docs.join(broadcast_if_small(rows.select("id").distinct(), BROADCAST_ROWS), "id", how)
+def matching(blocks: DataFrame, cores: DataFrame) -> DataFrame:
+    """The blocks whose rank and core are among ``cores``."""
+    return possible_matches(blocks, cores, ["rank", "core"]).join(cores, ["rank", "core"])
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """``id``, ``first`` and ``last``: ranges of starts of strings that occur elsewhere too."""
     positions = ranked_positions(docs, length)
     shared = stored(positions.groupBy("rank").agg(F.count("*").alias("k")).where("k > 1").select("rank"), "substring-ranks")
-    left = stored(positions.join(broadcast_if_small(shared, BROADCAST_ROWS), "rank"), "substring-positions")
+    left = stored(possible_matches(positions, shared, ["rank"]), "substring-positions")
     wholes = left.groupBy("rank", "whole").agg(F.count("*").alias("k"), F.min(F.struct("id", "begin", "n", "ahead")).alias("one"))
     wholes = stored(wholes, "substring-stretches")
     repeated = left.join(wholes.where("k > 1").select("rank", "whole"), ["rank", "whole"])
@@ -147,10 +145,10 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     kinds = blocks.groupBy("rank", "core", "whole").agg(F.count("*").alias("k"))
     mixed = stored(kinds.groupBy("rank", "core").agg(F.sum("k").alias("k"), F.count("*").alias("kinds")).where("k > 1"), "substring-cores")
     same = blocks.select("id", "start", "rank", "core", "alone", F.size("strings").alias("n"))
-    same = same.where("alone").join(broadcast_if_small(mixed.where("kinds = 1").select("rank", "core"), BROADCAST_ROWS), ["rank", "core"])
+    same = matching(same.where("alone"), mixed.where("kinds = 1").select("rank", "core"))
     same = same.select("id", F.col("start").alias("first"), (F.col("start") + F.col("n") - 1).alias("last"))
 
-    differ = blocks.join(broadcast_if_small(mixed.where("kinds > 1").select("rank", "core"), BROADCAST_ROWS), ["rank", "core"])
+    differ = matching(blocks, mixed.where("kinds > 1").select("rank", "core"))
     strings = differ.select("id", "start", "rank", "alone", F.posexplode("strings").alias("nth", "string"))
     strings = stored(strings.select("id", (F.col("start") + F.col("nth")).alias("first"), "rank", "alone", "string"), "substring-strings")
     twice = strings.groupBy("rank", "string").agg(F.count("*").alias("k")).where("k > 1").select("rank", "string")
@@ -195,8 +193,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
 
     found = stored(repeated_starts(docs, length), "substring-ranges")
     ranges = found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    touched = with_ids(docs, found).join(ranges, "id").select("id", "text", "ranges")
-    whole = with_ids(docs, found, "left_anti").select("id", "text", F.lit(None).cast(touched.schema["ranges"].dataType).alias("ranges"))
+    marked = mark_possible(docs, found, ["id"], "touched")
+    touched = marked.where("touched").join(ranges, "id", "left").select("id", "text", "ranges")
+    whole = marked.where("not touched").select("id", "text", F.lit(None).cast(touched.schema["ranges"].dataType).alias("ranges"))
     out = touched.unionAll(whole).mapInArrow(run, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     return out.withColumnRenamed("id", id_col)
 
