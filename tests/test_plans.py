@@ -45,3 +45,14 @@ def test_no_python_and_no_single_partition(spark, data_dir, module, name):
 def test_dedupe_limits_before_shuffle(spark, data_dir):
     plan = plan_of(employees.dedupe(employees.tables.employees(spark, str(data_dir / "sf0.001"))))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_level_salaries_are_counted_once(spark):
+    """Means and medians share one pass over the employees."""
+    rows = spark.range(500).selectExpr("cast(id % 4 as int) level", "cast(id * 37 % 9000 as float) salary")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(employees.level_salary_stats(rows))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Range (") == 1, plan

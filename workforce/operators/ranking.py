@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -59,16 +59,38 @@ def lower_quantiles(
     """Exact quantiles per group: the smallest value with at least the given share of the group at or below it.
 
     Returns the ``by`` columns (NULL is a group of its own) and one column for each entry of ``shares``.
-    Rows are counted per value and the counts summed along the values with
-    ``running``, so no task holds all values of a group. ``value`` must be
-    non-NULL and not NaN.
+    See ``quantiles_of_counts``. ``value`` must be non-NULL and not NaN.
     """
-    counts = df.groupBy(F.struct(*by).alias("_key"), value).agg(F.count(F.lit(1)).alias("_n"))
-    sums = {"_upto": ("sum", F.col("_n")), "_above": ("sum", F.col("_n"), "following", False)}
-    placed = running(counts, by=["_key"], order=[F.col(value).asc()], bucket=value_bucket(value, bucket_width), values=sums)
-    rows = F.col("_upto") + F.coalesce("_above", F.lit(0))
-    found = [F.min(F.when(F.col("_upto") >= F.lit(share) * rows, F.col(value))).alias(name) for name, share in shares.items()]
-    return placed.groupBy("_key").agg(*found).select("_key.*", *shares)
+    return quantiles_of_counts(value_counts(df, by, value), value, shares, bucket_width)
+
+
+def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Rows ``_n`` for each ``_key``, a struct of the ``by`` columns, and ``value``."""
+    return df.groupBy(F.struct(*by).alias("_key"), value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def quantiles_of_counts(counts: DataFrame, value: str, shares: Mapping[str, float], bucket_width: float = 1000.0) -> DataFrame:
+    """``lower_quantiles`` of the rows that ``value_counts`` counted.
+
+    The counts are summed per bucket of values first. Only the buckets in which a quantile lies are then searched
+    value by value, so no task holds all values of a group. Both steps
+    read the same columns of the counts, so Spark counts the rows once.
+    """
+    # NULL values count as no rows; a filter would reach the scan, which other readers of the counts then couldn't share
+    placed = counts.withColumns({
+        "_bucket": F.coalesce(value_bucket(value, bucket_width), F.lit(0)), "_n": F.when(F.col(value).isNull(), 0).otherwise(F.col("_n"))
+    })
+    of_key = Window.partitionBy("_key")
+    buckets = placed.groupBy("_key", "_bucket").agg(F.sum("_n").alias("_in")).select(
+        "_key", "_bucket", "_in", F.sum("_in").over(of_key.orderBy("_bucket")).alias("_upto"), F.sum("_in").over(of_key).alias("_rows")
+    )
+    before = F.col("_upto") - F.col("_in")
+    holds = [(F.col("_upto") >= F.lit(s) * F.col("_rows")) & ((before < F.lit(s) * F.col("_rows")) | (before == 0)) for s in shares.values()]
+    wanted = buckets.where(reduce(or_, holds)).select("_key", "_bucket", before.alias("_before"), "_rows")
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_key", "_bucket").orderBy(value))
+    near = placed.join(wanted, ["_key", "_bucket"]).withColumn("_upto", upto)
+    found = [F.min(F.when(F.col("_upto") >= F.lit(s) * F.col("_rows"), F.col(value))).alias(name) for name, s in shares.items()]
+    return near.groupBy("_key").agg(*found).select("_key.*", *shares)
 
 
 def group_standing(

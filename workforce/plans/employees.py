@@ -456,14 +456,15 @@ def top_earners_per_department(employees: DataFrame, n: int = 3) -> DataFrame:
 
 
 def level_salary_stats(flattened: DataFrame) -> DataFrame:
-    """Salary count, mean, minimum, lower median and maximum per parsed level."""
-    stats = flattened.groupBy("level").agg(
-        F.count(F.lit(1)).alias("employee_count"),
-        F.avg("salary").alias("avg_salary"),
+    """Salary count, mean, minimum, lower median and maximum per parsed level, all from one count of equal salaries."""
+    counts = ranking.value_counts(flattened, ["level"], "salary")
+    stats = counts.groupBy("_key").agg(
+        F.sum("_n").alias("employee_count"),
+        (F.sum(F.col("salary").cast("double") * F.col("_n")) / F.sum(F.when(F.col("salary").isNotNull(), F.col("_n")))).alias("avg_salary"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
-    )
-    medians = ranking.lower_quantiles(flattened, ["level"], "salary", {"median_salary": 0.5}).withColumnRenamed("level", "_l")
+    ).select("_key.*", "employee_count", "avg_salary", "min_salary", "max_salary")
+    medians = ranking.quantiles_of_counts(counts, "salary", {"median_salary": 0.5}).withColumnRenamed("level", "_l")
     joined = stats.join(medians, stats["level"].eqNullSafe(medians["_l"]))
     return joined.select("level", "employee_count", "avg_salary", "min_salary", "median_salary", "max_salary")
 
