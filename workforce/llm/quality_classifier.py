@@ -93,18 +93,17 @@ def train(labelled: DataFrame, s: Settings = Settings()) -> np.ndarray:
     place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
     drawn = labelled.where(place < int(1_000_000 * min(1.0, s.max_rows / max(rows, 1)))) if rows > s.max_rows else labelled
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = []
-        for batch in batches:
-            labels = batch.column(1).to_pylist()
-            for first, end, index, bounds in features(batch.column(0), s):
-                texts += [(index[bounds[k] : bounds[k + 1]].astype(np.int32), float(labels[first + k])) for k in range(end - first)]
-        if texts:
-            order = np.random.default_rng(0).permutation(len(texts))
-            yield pa.RecordBatch.from_arrays([pa.array([learn([texts[k] for k in order], s).tobytes()], pa.binary())], names=["weights"])
-
-    shards = drawn.select("text", F.col("label").cast("int").alias("label"), place.alias("place")).repartition(s.shards, "place")
-    learned = [np.frombuffer(r.weights, np.float32) for r in shards.select("text", "label").mapInArrow(run, "weights binary").collect()]
+    def run(shard: pa.Table) -> pa.Table:
+        texts, labels = [], shard["label"].to_pylist()
+        for first, end, index, bounds in features(shard["text"], s):
+            texts += [(index[bounds[k] : bounds[k + 1]].astype(np.int32), float(labels[first + k])) for k in range(end - first)]
+        order = np.random.default_rng(0).permutation(len(texts))
+        return pa.table({"weights": pa.array([learn([texts[k] for k in order], s).tobytes()], pa.binary())})
+
+    # grouped, so that there are never more weights to average than shards, however Spark deals out the rows
+    shard = F.pmod(F.hash(place), F.lit(s.shards)).alias("shard")
+    shards = drawn.select("text", F.col("label").cast("int").alias("label"), shard).groupBy("shard")
+    learned = [np.frombuffer(r.weights, np.float32) for r in shards.applyInArrow(run, "weights binary").collect()]
     return np.mean(learned, axis=0) if learned else np.zeros((1 << s.bits) + 1, np.float32)
 
 
