@@ -122,6 +122,16 @@ def test_similar_groups_equal_brute_force(docs, texts, percent, width):
     assert [(got[k].n_shingles, got[k].component_id) for k in range(len(sets))] == [(len(s), c) for s, c in zip(sets, label)]
 
 
+def test_only_similar_documents_are_compared(spark):
+    """Texts that share a long passage are told apart before their shingles are sent; similar ones stay a pair."""
+    r = random.Random(3)
+    text = [f"w{r.randrange(10**6)}" for _ in range(600)]
+    near, passage = [*text[:300], "changed", *text[301:]], [*text[:450], *(f"v{r.randrange(10**6)}" for _ in range(150))]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate((text, near, passage))], "id long, text string")
+    pairs = spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "a long, b long")
+    assert [tuple(p) for p in jaccard_join.evenly_spread(pairs, jaccard_join.prefixes(docs, 90, 3), 90).collect()] == [(0, 1)]
+
+
 def test_similar_groups_of_long_and_short_variants(spark):
     """Variants around the length from which groups of variants are merged, none alike enough to more than its neighbours."""
     words = [f"w{k}" for k in range(80)]
