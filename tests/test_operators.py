@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from workforce.operators.dedupe import once_per_key
 from workforce.operators.ranking import SortKey, first_k, flag_top_k, group_standing, lower_quantiles, top_n_per_group
 from workforce.operators.scan import running
 from plan_text import physical_plan
@@ -112,3 +113,9 @@ def test_lower_quantiles_equal_spark_quantiles(spark):
     want = rows.groupBy("g").agg(*[F.expr(disc(p)) for p in (0.25, 0.5, 0.9)])
     key = lambda r: str(r[0])
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_once_per_key_gives_large_tables_more_tasks(spark):
+    small, large = (spark.range(1000, numPartitions=n).select((F.col("id") % 700).alias("k"), F.lit("a").alias("v")) for n in (2, 20))
+    assert once_per_key(small, ["k"]).count() == once_per_key(large, ["k"]).count() == 700
+    assert once_per_key(large, ["k"]).rdd.getNumPartitions() == 10 * once_per_key(small, ["k"]).rdd.getNumPartitions()

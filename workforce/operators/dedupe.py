@@ -18,9 +18,21 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def tasks_for(table: DataFrame) -> int:
+    """Into how many partitions to deal the rows of ``table``, which is read as it is or filtered.
+
+    It grows with the table, so a task's share doesn't. Spark's own number of shuffle partitions is fixed.
+    """
+    return 4 * table.rdd.getNumPartitions()
+
+
 def once_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key where rows equal in the key are identical copies."""
-    return df.dropDuplicates(list(key))
+    """Keep one row per key where rows equal in the key are identical copies.
+
+    Copies are few, so rows are dealt out before they are compared: a task then holds
+    the keys of a bounded number of rows, however large the table is.
+    """
+    return df.repartition(tasks_for(df), *key).dropDuplicates(list(key))
 
 
 def duplicate_keys(df: DataFrame, key: str, identity: Column) -> DataFrame:
