@@ -91,3 +91,12 @@ def test_bursts_match_brute_force(spark):
         for r in L.failed_login_bursts(df).collect()
     )
     assert got == brute_bursts(rows)
+
+
+def events_in(spark, partitions):
+    return spark.createDataFrame(spark.sparkContext.parallelize(make_events(), partitions), LOGIN_SCHEMA)
+
+
+def test_sessions_of_a_larger_log_are_found_in_more_tasks(spark):
+    tasks = [L.login_sessions(events_in(spark, n), deduplicated=True).rdd.getNumPartitions() for n in (2, 6)]
+    assert tasks[1] == 3 * tasks[0]

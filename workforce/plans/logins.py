@@ -7,8 +7,7 @@ with partial aggregation before joining anything to it, so a hot account
 becomes a handful of pre-aggregated rows instead of a hot join key.
 
 "Each login_id once": repeated deliveries are identical rows, so one copy
-per ``login_id`` is kept (``dropDuplicates``, which also aggregates
-partially before its shuffle). On a table that already holds one row per
+per ``login_id`` is kept (``once_per_key``). On a table that already holds one row per
 event, such as the one ``workforce.streaming.logins.ingest_logins`` writes,
 pass ``deduplicated=True`` to skip that shuffle: it is the largest one of
 most reports.
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforce.functions import columns as C
-from workforce.operators.dedupe import once_per_key
+from workforce.operators.dedupe import once_per_key, tasks_for
 from workforce.operators.joins import broadcast_if_small
 from workforce.operators.scan import time_bucket
 from workforce.plans import employees as E
@@ -164,12 +163,13 @@ def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS, dedu
     buckets marks the starting buckets and carries the latest start forward,
     and a final aggregate per (employee, session start) gives each session's
     end and size. The bucket table of an employee holds at most one row per
-    gap-wide slot of time, however many events it has.
+    gap-wide slot of time, however many events it has. Employees are dealt
+    into partitions whose number grows with the log.
     """
     events = successful(logins, deduplicated)
     buckets = events.groupBy("employee_id", time_bucket("login_at", gap_micros).alias("_b")).agg(
         F.min("login_at").alias("_first"), F.max("login_at").alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
+    ).repartition(tasks_for(logins), "employee_id")
     by_time = Window.partitionBy("employee_id").orderBy("_b")
     previous_last = F.lag("_last").over(by_time)
     gap = F.unix_micros("_first") - F.unix_micros(previous_last)
