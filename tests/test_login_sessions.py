@@ -2,9 +2,11 @@
 
 import datetime as dt
 import random
+import re
 
 from workforce.plans import logins as L
 from workforce.schema import LOGIN_SCHEMA
+from plan_text import physical_plan
 
 T0 = dt.datetime(2024, 3, 10, 9, 0, tzinfo=dt.timezone.utc)
 MIN = dt.timedelta(minutes=1)
@@ -100,3 +102,9 @@ def events_in(spark, partitions):
 def test_sessions_of_a_larger_log_are_found_in_more_tasks(spark):
     tasks = [L.login_sessions(events_in(spark, n), deduplicated=True).rdd.getNumPartitions() for n in (2, 6)]
     assert tasks[1] == 3 * tasks[0]
+
+
+def test_session_lengths_of_a_larger_log_use_more_tasks(spark):
+    plans = [physical_plan(L.session_length_distribution(events_in(spark, n))) for n in (2, 6)]
+    dealt = [{int(n) for n in re.findall(r"hashpartitioning\(employee_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)} for plan in plans]
+    assert dealt == [{8}, {24}]
