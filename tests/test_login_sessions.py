@@ -114,3 +114,9 @@ def test_daily_counts_of_a_larger_log_use_more_tasks(spark):
     plans = [physical_plan(L.daily_active_employees(events_in(spark, n))) for n in (2, 6)]
     dealt = [{int(n) for n in re.findall(r"hashpartitioning\(login_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)} for plan in plans]
     assert dealt == [{8}, {24}]
+
+
+def test_time_slots_of_a_larger_log_are_added_up_in_more_tasks(spark):
+    plans = [physical_plan(L.session_length_distribution(events_in(spark, n))) for n in (2, 6)]
+    dealt = [re.findall(r"hashpartitioning\(employee_id#\w+, _b#\w+, (\d+)\), (\w+)", plan) for plan in plans]
+    assert [set(d) for d in dealt] == [{("8", "REPARTITION_BY_NUM")}, {("24", "REPARTITION_BY_NUM")}]

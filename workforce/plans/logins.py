@@ -158,18 +158,19 @@ def login_sessions(logins: DataFrame, gap_micros: int = SESSION_GAP_MICROS, dedu
     start at the first login of a bucket, and whether it does depends only
     on the previous non-empty bucket's last login. The events are therefore
     aggregated per (employee, bucket) into first login, last login and count
-    (partial aggregation: a hot account costs one row per bucket and task),
-    and the rest runs on that bucket table: a window over each employee's
-    buckets marks the starting buckets and carries the latest start forward,
+    (which spreads a hot account over its buckets), and the rest runs on
+    that bucket table: a window over each employee's buckets marks
+    the starting buckets and carries the latest start forward,
     and a final aggregate per (employee, session start) gives each session's
     end and size. The bucket table of an employee holds at most one row per
-    gap-wide slot of time, however many events it has. Employees are dealt
-    into partitions whose number grows with the log.
+    gap-wide slot of time, however many events it has. Buckets, and then employees,
+    are dealt into partitions whose number grows with the log.
     """
-    events = successful(logins, deduplicated)
-    buckets = events.groupBy("employee_id", time_bucket("login_at", gap_micros).alias("_b")).agg(
+    tasks = tasks_for(logins)
+    events = successful(logins, deduplicated).select("employee_id", "login_at", time_bucket("login_at", gap_micros).alias("_b"))
+    buckets = events.repartition(tasks, "employee_id", "_b").groupBy("employee_id", "_b").agg(
         F.min("login_at").alias("_first"), F.max("login_at").alias("_last"), F.count(F.lit(1)).alias("_n")
-    ).repartition(tasks_for(logins), "employee_id")
+    ).repartition(tasks, "employee_id")
     by_time = Window.partitionBy("employee_id").orderBy("_b")
     previous_last = F.lag("_last").over(by_time)
     gap = F.unix_micros("_first") - F.unix_micros(previous_last)
