@@ -120,3 +120,17 @@ def test_time_slots_of_a_larger_log_are_added_up_in_more_tasks(spark):
     plans = [physical_plan(L.session_length_distribution(events_in(spark, n))) for n in (2, 6)]
     dealt = [re.findall(r"hashpartitioning\(employee_id#\w+, _b#\w+, (\d+)\), (\w+)", plan) for plan in plans]
     assert [set(d) for d in dealt] == [{("8", "REPARTITION_BY_NUM")}, {("24", "REPARTITION_BY_NUM")}]
+
+
+def test_employees_per_day_of_a_larger_log_are_counted_in_more_tasks(spark):
+    plans = [physical_plan(L.daily_active_employees(events_in(spark, n))) for n in (2, 6)]
+    dealt = [re.findall(r"hashpartitioning\(day#\w+, employee_id#\w+, (\d+)\), (\w+)", plan) for plan in plans]
+    assert [set(d) for d in dealt] == [{("8", "REPARTITION_BY_NUM")}, {("24", "REPARTITION_BY_NUM")}]
+
+
+def test_daily_counts_of_employees_with_failures_and_repeats(spark):
+    """Made-up events: employees 1 to 4 log in on the first day, 4 also fails once, and one event is delivered twice."""
+    rows = [r for r in make_events() if r[2].date() == T0.date()]
+    got = L.daily_active_employees(spark.createDataFrame(rows, LOGIN_SCHEMA)).collect()
+    distinct = set(rows)
+    assert [tuple(r) for r in got] == [(T0.date(), 4, sum(r[5] for r in distinct), 1)]

@@ -82,12 +82,19 @@ def login_patterns_from_events(logins: DataFrame, deduplicated: bool = False) ->
 
 
 def daily_active_employees(logins: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Distinct successful employees and success and failure counts per UTC day."""
-    events = distinct_logins(logins, deduplicated)
-    return events.groupBy(C.utc_date("login_at").alias("day")).agg(
-        F.count_distinct(F.when(F.col("success"), F.col("employee_id"))).alias("active_employees"),
-        F.count_if(F.col("success")).alias("successful_logins"),
-        F.count_if(~F.col("success")).alias("failed_logins"),
+    """Distinct successful employees and success and failure counts per UTC day.
+
+    Nearly every event is the only one of its employee and day, so there are almost
+    as many of these pairs as events. They are dealt into partitions whose number grows with the log.
+    """
+    events = distinct_logins(logins, deduplicated).select(C.utc_date("login_at").alias("day"), "employee_id", "success")
+    per_employee = events.repartition(tasks_for(logins), "day", "employee_id").groupBy("day", "employee_id").agg(
+        F.count_if(F.col("success")).alias("_successes"), F.count_if(~F.col("success")).alias("_failures")
+    )
+    return per_employee.groupBy("day").agg(
+        F.count_if(F.col("employee_id").isNotNull() & (F.col("_successes") > 0)).alias("active_employees"),
+        F.sum("_successes").alias("successful_logins"),
+        F.sum("_failures").alias("failed_logins"),
     )
 
 
