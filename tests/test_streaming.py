@@ -47,7 +47,7 @@ def made_up_events(spark, ids, day):
 def test_ingest_reads_only_stored_events_of_the_same_arrival_times(spark, scratch):
     """No ids are kept in memory, and a file that comes days late still loses nothing and repeats nothing."""
     src, table, ckpt = f"{scratch}/src", f"{scratch}/table", f"{scratch}/ckpt"
-    deliveries = [(range(0, 50), 1), (range(100, 150), 9), (range(40, 60), 1), (range(140, 160), 9)]
+    deliveries = [(range(0, 50), 1), (range(100, 150), 9), (range(40, 60), 1), (range(0, 50), 1), (range(140, 160), 9)]
     for ids, day in deliveries:
         made_up_events(spark, ids, day).write.mode("append").parquet(src)
         run = SL.ingest_logins(spark, src, table, ckpt)
